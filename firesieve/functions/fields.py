@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 # One token: a key at the start of the line or after a space, then '=', then
 # either a double-quoted value (to the next quote or the end of the line) or
-# the rest of the space-delimited token.
-TOKEN_PATTERN = r'(?:^| )[^ =]+=(?:"[^"]*"?|[^ ]*)'
+# the rest of the space-delimited token.  Group 1 is the key, group 2 the raw value.
+TOKEN_PATTERN = r'(?:^| )([^ =]+)=("[^"]*"?|[^ ]*)'
 
 # White space removed from both ends of a line before it is read by name.
 _EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
@@ -37,28 +37,26 @@ def trimmed(line: Column) -> Column:
     return F.regexp_replace(line, _EDGE_SPACE, "")
 
 
-def tokens(line: Column) -> Column:
-    """All ``key=value`` tokens of a trimmed line, in order."""
-    return F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 0)
+def token_keys(line: Column) -> Column:
+    """Keys of all ``key=value`` tokens of a trimmed line, in order."""
+    return F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 1)
 
 
-def token_keys(toks: Column) -> Column:
-    return F.transform(toks, lambda t: F.substring_index(F.ltrim(t), "=", 1))
+def token_raw_values(line: Column) -> Column:
+    """Raw values (quotes and commas still in place) of all tokens, in order."""
+    return F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 2)
 
 
-def token_values(toks: Column) -> Column:
-    """Values with quotes removed (quoted) or trailing commas removed (plain)."""
-    def clean(t: Column) -> Column:
-        raw = t.substr(F.instr(t, "=") + 1, F.lit(1 << 30))
-        return (F.when(raw.startswith('"'), F.regexp_replace(raw, r'^"|"$', ""))
-                .otherwise(F.regexp_replace(raw, ",+$", "")))
-    return F.transform(toks, clean)
+def clean_value(raw: Column) -> Column:
+    """A raw token value with quotes removed (quoted) or trailing commas removed."""
+    return (F.when(raw.startswith('"'), F.regexp_replace(raw, r'^"|"$', ""))
+            .otherwise(F.regexp_replace(raw, ",+$", "")))
 
 
-def named_value(keys: Column, values: Column, name: str) -> Column:
-    """Value of the first token named ``name``; null when absent or empty."""
+def named_value(keys: Column, raw_values: Column, name: str) -> Column:
+    """Cleaned value of the first token named ``name``; null when absent or empty."""
     pos = F.array_position(keys, F.lit(name)).cast("int")
-    return F.nullif(F.get(values, pos - 1), F.lit(""))
+    return F.nullif(clean_value(F.get(raw_values, pos - 1)), F.lit(""))
 
 
 def digits_to(col: Column, dtype: str) -> Column:

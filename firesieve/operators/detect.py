@@ -80,7 +80,7 @@ def enumeration_alerts(kept: DataFrame, threshold: int = 5, size_us: int = WINDO
     keys = ["src", "dst"]
     wl = watchlist or catalogs.WATCHLIST
     if match == "exact":
-        members = state.episode_members(obs, keys, "label", ttl_us, watchlist_filter(F.col("label"), wl))
+        members = state.episode_members(obs, keys, "label", ttl_us, watchlist_filter(F.col("member"), wl))
     elif match == "substring":
         hits = F.filter(F.array(*[F.lit(w) for w in wl]), lambda w: F.instr(F.col("label"), w) > 0)
         expanded = obs.withColumn("watched", F.explode_outer(hits))

@@ -30,12 +30,13 @@ def parse_logs(lines: DataFrame, by: str = "name") -> DataFrame:
     detector did; everything else is read by name.
     """
     text = fx.trimmed(F.col("line"))
-    toks = fx.tokens(text)
-    # The tokens are produced by a generator (one row out per row in) so that
-    # filters on parsed fields cannot be pushed below it and re-run the
+    # Keys and raw values come from two passes of one compiled pattern, and
+    # only the looked-up values are cleaned, so everything stays in generated
+    # code.  The arrays are produced by a generator (one row out per row in)
+    # so filters on parsed fields cannot be pushed below it and re-run the
     # tokeniser once per referenced field.
-    once = F.struct(text.alias("_text"), fx.token_keys(toks).alias("_keys"),
-                    fx.token_values(toks).alias("_vals"))
+    once = F.struct(text.alias("_text"), fx.token_keys(text).alias("_keys"),
+                    fx.token_raw_values(text).alias("_vals"))
     staged = lines.select("recv_ts", "device_id", "line", F.inline(F.array(once)))
     val = {name: fx.named_value(F.col("_keys"), F.col("_vals"), name) for name in fx.NAMED_FIELDS}
     ts = F.try_to_timestamp(F.concat_ws(" ", val["date"], val["time"]), F.lit(fx.TIME_FORMAT))

@@ -45,12 +45,27 @@ def join_keys(left: DataFrame, right: DataFrame, cols: list[str], how: str = "in
     return out.drop(*[f"__r_{c}" for c in cols])
 
 
+def member_buckets(obs: DataFrame, keys: list[str], member: str | None,
+                   ttl_us: int | None = TTL_US, ts: str = "ts") -> DataFrame:
+    """One pass over the observations: per key, member and ``ttl`` bucket the
+    first and last time and the number of lines (map-side combined).
+
+    Bucket statistics, episodes and member tables are all derived from this
+    table, so the input is scanned once and its exchange is reused.
+    """
+    bucket = fx.floor_to(F.col(ts), ttl_us) if ttl_us else F.lit(0).cast("long")
+    m = F.col(member) if member else F.lit(None).cast("string")
+    return (obs.groupBy(*keys, m.alias("member"), bucket.alias("bucket"))
+            .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"),
+                 F.count(F.lit(1)).alias("lines")))
+
+
 def bucket_stats(obs: DataFrame, keys: list[str], ttl_us: int | None = TTL_US,
-                 ts: str = "ts") -> DataFrame:
+                 ts: str = "ts", members: DataFrame | None = None) -> DataFrame:
     """Per key and ``ttl`` bucket: first and last observation time and line count."""
-    bucket = fx.floor_to(F.col(ts), ttl_us) if ttl_us else F.lit(0).cast("long")
-    return (obs.groupBy(*keys, bucket.alias("bucket"))
-            .agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.count(F.lit(1)).alias("lines")))
+    mb = members if members is not None else member_buckets(obs, keys, None, ttl_us, ts)
+    return (mb.groupBy(*keys, "bucket")
+            .agg(F.min("first_ts").alias("lo"), F.max("last_ts").alias("hi"), F.sum("lines").alias("lines")))
 
 
 def bucket_episodes(stats: DataFrame, keys: list[str], ttl_us: int | None = TTL_US) -> DataFrame:
@@ -69,30 +84,29 @@ def bucket_episodes(stats: DataFrame, keys: list[str], ttl_us: int | None = TTL_
 
 
 def episodes(obs: DataFrame, keys: list[str], ttl_us: int | None = TTL_US,
-             ts: str = "ts") -> DataFrame:
+             ts: str = "ts", members: DataFrame | None = None) -> DataFrame:
     """One row per key and episode: ``episode_start``, ``episode_end``, ``lines``."""
-    tagged = bucket_episodes(bucket_stats(obs, keys, ttl_us, ts), keys, ttl_us)
+    tagged = bucket_episodes(bucket_stats(obs, keys, ttl_us, ts, members), keys, ttl_us)
     return (tagged.groupBy(*keys, "episode_start")
             .agg(F.max("hi").alias("episode_end"), F.sum("lines").alias("lines")))
 
 
 def episode_members(obs: DataFrame, keys: list[str], member: str,
                     ttl_us: int | None = TTL_US, member_filter: Column | None = None,
-                    ts: str = "ts") -> DataFrame:
+                    ts: str = "ts", members: DataFrame | None = None) -> DataFrame:
     """First observation time of each member per key and episode.
 
     Episodes are cut on all of ``obs``; members come from the rows passing
-    ``member_filter`` with a non-null member.  Output:
-    ``keys..., episode_start, member, first_ts``.
+    ``member_filter`` (written against the column ``member``) with a non-null
+    member.  Output: ``keys..., episode_start, member, first_ts``.
     """
-    tagged = bucket_episodes(bucket_stats(obs, keys, ttl_us, ts), keys, ttl_us)
-    bucket = fx.floor_to(F.col(ts), ttl_us) if ttl_us else F.lit(0).cast("long")
-    src = obs.filter(F.col(member).isNotNull())
+    mb = members if members is not None else member_buckets(obs, keys, member, ttl_us, ts)
+    tagged = bucket_episodes(bucket_stats(obs, keys, ttl_us, ts, mb), keys, ttl_us)
+    src = mb.filter(F.col("member").isNotNull())
     if member_filter is not None:
         src = src.filter(member_filter)
-    per_bucket = (src.groupBy(*keys, bucket.alias("bucket"), F.col(member).alias("member"))
-                  .agg(F.min(ts).alias("first_ts")))
-    joined = join_keys(per_bucket, tagged.select(*keys, "bucket", "episode_start"), keys + ["bucket"])
+    joined = join_keys(src.select(*keys, "member", "bucket", "first_ts"),
+                       tagged.select(*keys, "bucket", "episode_start"), keys + ["bucket"])
     return (joined.groupBy(*keys, "episode_start", "member")
             .agg(F.min("first_ts").alias("first_ts")))
 
@@ -170,10 +184,11 @@ def live_states(obs: DataFrame, keys: list[str], member: str, as_of: list,
     before = obs.select(*keys, ts, F.explode(later).alias("as_of"))
     last = before.groupBy("as_of", *keys).agg(F.max(ts).alias("last_obs"))
     alive = last.filter(fx.epoch_us(F.col("as_of")) - fx.epoch_us(F.col("last_obs")) <= F.lit(ttl_us))
-    eps = episodes(obs, keys, ttl_us, ts).select(*keys, "episode_start", "episode_end")
+    mb = member_buckets(obs, keys, member, ttl_us, ts)
+    eps = episodes(obs, keys, ttl_us, ts, mb).select(*keys, "episode_start", "episode_end")
     live = join_keys(alive, eps, keys).filter(
         (F.col("episode_start") <= F.col("last_obs")) & (F.col("last_obs") <= F.col("episode_end")))
-    mem = episode_members(obs, keys, member, ttl_us, member_filter, ts)
+    mem = episode_members(obs, keys, member, ttl_us, member_filter, ts, mb)
     seen = join_keys(mem, live.select(*keys, "episode_start", "as_of"), keys + ["episode_start"])
     seen = seen.filter(F.col("first_ts") < F.col("as_of"))
     sets = (seen.groupBy("as_of", *keys)

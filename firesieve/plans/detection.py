@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firesieve.functions import catalogs, fields as fx
 from firesieve.operators import detect, parse, state
-from firesieve.plans.common import kept, logs
+from firesieve.plans.common import detector_input, kept, logs
 
 UTC = dt.timezone.utc
 
@@ -28,14 +28,14 @@ def sweep_alerts(spark: SparkSession, data_dir: str, threshold: int = 5,
                  window: str = "20 seconds", ttl: str | None = "120 minutes") -> DataFrame:
     """Host sweeps: one alert per (src, proto) and episode reaching ``threshold``
     distinct destinations, at the end of the window where it does."""
-    return detect.sweep_alerts(kept(spark, data_dir), threshold, "proto",
+    return detect.sweep_alerts(detector_input(spark, data_dir), threshold, "proto",
                                fx.interval_us(window), ttl and fx.interval_us(ttl))
 
 
 def sweep_alerts_by_dst_port(spark: SparkSession, data_dir: str, threshold: int = 5,
                              window: str = "20 seconds", ttl: str | None = "120 minutes") -> DataFrame:
     """Host sweeps keyed by (src, dst_port), the other reading of the key field."""
-    return detect.sweep_alerts(kept(spark, data_dir), threshold, "dst_port",
+    return detect.sweep_alerts(detector_input(spark, data_dir), threshold, "dst_port",
                                fx.interval_us(window), ttl and fx.interval_us(ttl))
 
 
@@ -44,7 +44,7 @@ def enumeration_alerts(spark: SparkSession, data_dir: str, threshold: int = 5,
                        match: str = "exact") -> DataFrame:
     """Service enumeration: one alert per (src, dst) and episode touching
     ``threshold`` watched services."""
-    return detect.enumeration_alerts(kept(spark, data_dir), threshold, fx.interval_us(window),
+    return detect.enumeration_alerts(detector_input(spark, data_dir), threshold, fx.interval_us(window),
                                      ttl and fx.interval_us(ttl), match)
 
 
@@ -56,7 +56,7 @@ def signature_alerts(spark: SparkSession, data_dir: str, window: str = "1 second
 
 def alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three detectors in one alert table with a content-derived ``alert_id``."""
-    k = kept(spark, data_dir)
+    k = detector_input(spark, data_dir)
     return union_alerts(detect.sweep_alerts(k), detect.enumeration_alerts(k), detect.signature_alerts(k))
 
 
@@ -114,7 +114,7 @@ def flow_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destination set per (src, proto) over the whole log, without expiry."""
-    return _running_destinations(kept(spark, data_dir))
+    return _running_destinations(detector_input(spark, data_dir))
 
 
 def _running_destinations(k: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def _running_destinations(k: DataFrame) -> DataFrame:
 
 def running_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service-label set per (src, dst) over the whole log, without expiry."""
-    obs = detect.service_observations(kept(spark, data_dir))
+    obs = detect.service_observations(detector_input(spark, data_dir))
     sets = state.running_sets(obs, ["src", "dst"], "label")
     watched = F.size(F.filter("members", lambda x: x.isin(*catalogs.WATCHLIST)))
     return sets.select("src", "dst", F.col("members").alias("labels"),
@@ -162,11 +162,12 @@ def window_services(spark: SparkSession, data_dir: str, window: str = "20 second
 
 def state_episodes(spark: SparkSession, data_dir: str, ttl: str = "120 minutes") -> DataFrame:
     """Per (src, proto), activity split into episodes by idle gaps above ``ttl``."""
-    k = kept(spark, data_dir)
+    k = detector_input(spark, data_dir)
     keys = ["src", "proto"]
     ttl_us = fx.interval_us(ttl)
-    eps = state.episodes(k, keys, ttl_us)
-    mem = state.episode_members(k, keys, "dst", ttl_us)
+    mb = state.member_buckets(k, keys, "dst", ttl_us)
+    eps = state.episodes(k, keys, ttl_us, members=mb)
+    mem = state.episode_members(k, keys, "dst", ttl_us, members=mb)
     sets = (mem.groupBy(*keys, "episode_start")
             .agg(F.array_sort(F.collect_list("member")).alias("destinations")))
     out = state.join_keys(eps, sets, keys + ["episode_start"])
@@ -180,7 +181,7 @@ SNAPSHOT_INSTANTS = [_ts(2026, 3, 10, 0, 0, 20), _ts(2026, 3, 20, 0, 0, 20), _ts
 def state_snapshots(spark: SparkSession, data_dir: str, as_of: list | None = None,
                     ttl: str = "120 minutes") -> DataFrame:
     """Every (src, proto) alive at each instant with its current episode's set."""
-    live = state.live_states(kept(spark, data_dir), ["src", "proto"], "dst",
+    live = state.live_states(detector_input(spark, data_dir), ["src", "proto"], "dst",
                              as_of or SNAPSHOT_INSTANTS, fx.interval_us(ttl))
     return live.select("as_of", "src", "proto", F.col("members").alias("destinations"), "n")
 
@@ -192,7 +193,7 @@ def alarm_state_dump_job(spark: SparkSession, data_dir: str, as_of: dt.datetime
                          ttl: str = "120 minutes") -> DataFrame:
     """Live detector sets at ``as_of`` as the text rows the rule engine reads:
     pattern 1 ``(src/proto,dst+dst)``, pattern 2 ``(src/dst,label+label)``."""
-    k = kept(spark, data_dir)
+    k = detector_input(spark, data_dir)
     ttl_us = fx.interval_us(ttl)
     sweep = state.live_states(k, ["src", "proto"], "dst", [as_of], ttl_us)
     labels = detect.service_observations(k)
@@ -228,7 +229,7 @@ def seeded_sweep_state(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
     folded in.  The updated state is written next to it for the next run.
     """
     from firesieve.session import scratch_path
-    k = kept(spark, data_dir)
+    k = detector_input(spark, data_dir)
     path = snapshot_path or scratch_path(spark, "sweep-state")
     _running_destinations(k.filter(F.col("ts") < F.lit(cutoff))).write.mode("overwrite").parquet(f"{path}/seed")
     seed = spark.read.parquet(f"{path}/seed")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firesieve.operators import parse
-from firesieve.plans.common import fw_lines, logs, table
+from firesieve.plans.common import fw_lines, logs, spread, table
 
 
 def ingest_fw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def drop_icmp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kv_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.kv_pairs(fw_lines(spark, data_dir))
+    return parse.kv_pairs(spread(fw_lines(spark, data_dir)))
 
 
 def positional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +45,11 @@ def positional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_id_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.log_id_classes(fw_lines(spark, data_dir))
+    return parse.log_id_classes(spread(fw_lines(spark, data_dir)))
 
 
 def counted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.counted_pairs(fw_lines(spark, data_dir))
+    return parse.counted_pairs(spread(fw_lines(spark, data_dir)))
 
 
 def device_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
