@@ -13,9 +13,13 @@ UTC = "UTC"
 
 
 def build_session(master: str = "local[*]", app: str = "firesieve",
-                  shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs expect (UTC, AQE, no UI)."""
-    spark = (
+                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with the settings the jobs expect (UTC, AQE, no UI).
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` for local runs; on a
+    cluster it comes from the cluster's configuration.
+    """
+    builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -25,8 +29,10 @@ def build_session(master: str = "local[*]", app: str = "firesieve",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -40,19 +46,22 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Read from the session.  When it is unset (local runs and tests) a folder
-    below the system temporary directory is set once for the session.
+    Read from the session's configuration.  Only when it is unset (local runs)
+    is a folder below the system temporary directory taken for the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        base = os.environ.get("TMPDIR", "/tmp")
-        root = os.path.join(base, f"firesieve-ckpt-{uuid.uuid4().hex[:12]}")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = os.environ.get("TMPDIR", "/tmp")
+    root = os.path.join(base, f"firesieve-ckpt-{uuid.uuid4().hex[:12]}")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -23,9 +23,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", "firesieve-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="firesieve-tests-"))
+    session = build_session("local[8]", "firesieve-tests", shuffle_partitions=8,
+                            checkpoint_dir=tempfile.mkdtemp(prefix="firesieve-tests-"))
     yield session
     session.stop()
 
