@@ -8,12 +8,19 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
 from firesieve.session import build_session
 
 
+# Spark hands timestamps to Python as naive local times; the cases compare
+# them with UTC wall-clock values.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
