@@ -48,9 +48,12 @@ def token_raw_values(line: Column) -> Column:
 
 
 def clean_value(raw: Column) -> Column:
-    """A raw token value with quotes removed (quoted) or trailing commas removed."""
-    return (F.when(raw.startswith('"'), F.regexp_replace(raw, r'^"|"$', ""))
-            .otherwise(F.regexp_replace(raw, ",+$", "")))
+    """A raw token value with its quotes removed (quoted) or trailing commas
+    removed (plain), using plain string functions rather than patterns."""
+    n = F.length(raw)
+    closed = (n >= 2) & raw.endswith('"')
+    unquoted = F.when(closed, raw.substr(F.lit(2), n - 2)).otherwise(raw.substr(F.lit(2), n))
+    return F.when(raw.startswith('"'), unquoted).otherwise(F.rtrim(raw, F.lit(",")))
 
 
 def named_value(keys: Column, raw_values: Column, name: str) -> Column:
