@@ -16,6 +16,8 @@ full port sequences are built only by the operators that publish them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,18 +60,26 @@ def watchlist_filter(label: Column, watchlist: list[str] | None = None) -> Colum
 # ---------------------------------------------------------------- set rules
 
 def sweep_alerts(kept: DataFrame, threshold: int = 5, key: str = "proto",
-                 size_us: int = WINDOW_US, ttl_us: int | None = state.TTL_US) -> DataFrame:
-    """Pattern 1 alerts: ``alert_ts, src, <key>, evidence, score, episode_start``."""
+                 size_us: int = WINDOW_US, ttl_us: int | None = state.TTL_US,
+                 reuse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Pattern 1 alerts: ``alert_ts, src, <key>, evidence, score, episode_start``.
+
+    ``reuse`` (such as a checkpoint) is applied to the reduced per-key, member
+    and bucket table, which every later step reads more than once.
+    """
     obs = sweep_observations(kept, key)
     keys = ["src", key]
-    members = state.episode_members(obs, keys, "dst", ttl_us)
+    mb = state.member_buckets(obs, keys, "dst", ttl_us)
+    mb = reuse(mb) if reuse else mb
+    members = state.episode_members(obs, keys, "dst", ttl_us, members=mb)
     alerts = state.set_alerts(members, keys, threshold, size_us)
     return alerts.select("alert_ts", "src", key, "evidence", "score", "episode_start")
 
 
 def enumeration_alerts(kept: DataFrame, threshold: int = 5, size_us: int = WINDOW_US,
                        ttl_us: int | None = state.TTL_US, match: str = "exact",
-                       watchlist: list[str] | None = None) -> DataFrame:
+                       watchlist: list[str] | None = None,
+                       reuse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Pattern 2 alerts: ``alert_ts, src, dst, evidence, score, episode_start``.
 
     ``match="exact"`` counts labels equal to a watched one.  ``"substring"``
@@ -80,11 +90,16 @@ def enumeration_alerts(kept: DataFrame, threshold: int = 5, size_us: int = WINDO
     keys = ["src", "dst"]
     wl = watchlist or catalogs.WATCHLIST
     if match == "exact":
-        members = state.episode_members(obs, keys, "label", ttl_us, watchlist_filter(F.col("member"), wl))
+        mb = state.member_buckets(obs, keys, "label", ttl_us)
+        mb = reuse(mb) if reuse else mb
+        members = state.episode_members(obs, keys, "label", ttl_us, watchlist_filter(F.col("member"), wl),
+                                        members=mb)
     elif match == "substring":
         hits = F.filter(F.array(*[F.lit(w) for w in wl]), lambda w: F.instr(F.col("label"), w) > 0)
         expanded = obs.withColumn("watched", F.explode_outer(hits))
-        members = state.episode_members(expanded, keys, "watched", ttl_us)
+        mb = state.member_buckets(expanded, keys, "watched", ttl_us)
+        mb = reuse(mb) if reuse else mb
+        members = state.episode_members(expanded, keys, "watched", ttl_us, members=mb)
     else:
         raise ValueError("match must be 'exact' or 'substring'")
     alerts = state.set_alerts(members, keys, threshold, size_us)

@@ -16,6 +16,7 @@ after an idle timeout.  Here the same state is derived declaratively:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -141,18 +142,23 @@ def set_alerts(members: DataFrame, keys: list[str], threshold: int, size_us: int
 
 
 def running_sets(obs: DataFrame, keys: list[str], member: str, ts: str = "ts",
-                 member_filter: Column | None = None) -> DataFrame:
+                 member_filter: Column | None = None,
+                 reuse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Whole-log set per key, no expiry: ``members`` sorted, ``n``, first/last ts.
 
-    Members are deduplicated per key first (partial aggregation), so the
-    per-key collect sees each member once.
+    One map-side combined pass reduces the observations to one row per key and
+    member (null members keep the key's time span); the span and the set are
+    both read from that table (through ``reuse``, such as a checkpoint, when
+    given), so the per-key collect sees each member once.
     """
-    span = obs.groupBy(*keys).agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
-    src = obs.filter(F.col(member).isNotNull())
+    per = (obs.groupBy(*keys, F.col(member).alias("member"))
+           .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")))
+    per = reuse(per) if reuse else per
+    span = per.groupBy(*keys).agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    src = per.filter(F.col("member").isNotNull())
     if member_filter is not None:
         src = src.filter(member_filter)
-    distinct = src.select(*keys, member).distinct()
-    sets = distinct.groupBy(*keys).agg(F.array_sort(F.collect_list(member)).alias("members"))
+    sets = src.groupBy(*keys).agg(F.array_sort(F.collect_list("member")).alias("members"))
     out = join_keys(span, sets, keys, "left")
     return out.withColumn("members", F.coalesce("members", F.array().cast("array<string>")))
 

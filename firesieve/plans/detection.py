@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firesieve.functions import catalogs, fields as fx
 from firesieve.operators import detect, parse, state
-from firesieve.plans.common import detector_input, kept, logs
+from firesieve.plans.common import detector_input, kept, logs, materialize
 
 UTC = dt.timezone.utc
 
@@ -28,15 +28,15 @@ def sweep_alerts(spark: SparkSession, data_dir: str, threshold: int = 5,
                  window: str = "20 seconds", ttl: str | None = "120 minutes") -> DataFrame:
     """Host sweeps: one alert per (src, proto) and episode reaching ``threshold``
     distinct destinations, at the end of the window where it does."""
-    return detect.sweep_alerts(detector_input(spark, data_dir), threshold, "proto",
-                               fx.interval_us(window), ttl and fx.interval_us(ttl))
+    return detect.sweep_alerts(kept(spark, data_dir), threshold, "proto",
+                               fx.interval_us(window), ttl and fx.interval_us(ttl), reuse=materialize)
 
 
 def sweep_alerts_by_dst_port(spark: SparkSession, data_dir: str, threshold: int = 5,
                              window: str = "20 seconds", ttl: str | None = "120 minutes") -> DataFrame:
     """Host sweeps keyed by (src, dst_port), the other reading of the key field."""
-    return detect.sweep_alerts(detector_input(spark, data_dir), threshold, "dst_port",
-                               fx.interval_us(window), ttl and fx.interval_us(ttl))
+    return detect.sweep_alerts(kept(spark, data_dir), threshold, "dst_port",
+                               fx.interval_us(window), ttl and fx.interval_us(ttl), reuse=materialize)
 
 
 def enumeration_alerts(spark: SparkSession, data_dir: str, threshold: int = 5,
@@ -44,8 +44,8 @@ def enumeration_alerts(spark: SparkSession, data_dir: str, threshold: int = 5,
                        match: str = "exact") -> DataFrame:
     """Service enumeration: one alert per (src, dst) and episode touching
     ``threshold`` watched services."""
-    return detect.enumeration_alerts(detector_input(spark, data_dir), threshold, fx.interval_us(window),
-                                     ttl and fx.interval_us(ttl), match)
+    return detect.enumeration_alerts(kept(spark, data_dir), threshold, fx.interval_us(window),
+                                     ttl and fx.interval_us(ttl), match, reuse=materialize)
 
 
 def signature_alerts(spark: SparkSession, data_dir: str, window: str = "1 second",
@@ -114,19 +114,19 @@ def flow_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destination set per (src, proto) over the whole log, without expiry."""
-    return _running_destinations(detector_input(spark, data_dir))
+    return _running_destinations(kept(spark, data_dir), reuse=materialize)
 
 
-def _running_destinations(k: DataFrame) -> DataFrame:
-    sets = state.running_sets(k, ["src", "proto"], "dst")
+def _running_destinations(k: DataFrame, reuse=None) -> DataFrame:
+    sets = state.running_sets(k, ["src", "proto"], "dst", reuse=reuse)
     return sets.select("src", "proto", F.col("members").alias("destinations"),
                        F.size("members").cast("long").alias("n"), "first_ts", "last_ts")
 
 
 def running_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service-label set per (src, dst) over the whole log, without expiry."""
-    obs = detect.service_observations(detector_input(spark, data_dir))
-    sets = state.running_sets(obs, ["src", "dst"], "label")
+    obs = detect.service_observations(kept(spark, data_dir))
+    sets = state.running_sets(obs, ["src", "dst"], "label", reuse=materialize)
     watched = F.size(F.filter("members", lambda x: x.isin(*catalogs.WATCHLIST)))
     return sets.select("src", "dst", F.col("members").alias("labels"),
                        F.size("members").cast("long").alias("n"), watched.cast("long").alias("watched"),
@@ -162,10 +162,10 @@ def window_services(spark: SparkSession, data_dir: str, window: str = "20 second
 
 def state_episodes(spark: SparkSession, data_dir: str, ttl: str = "120 minutes") -> DataFrame:
     """Per (src, proto), activity split into episodes by idle gaps above ``ttl``."""
-    k = detector_input(spark, data_dir)
+    k = kept(spark, data_dir)
     keys = ["src", "proto"]
     ttl_us = fx.interval_us(ttl)
-    mb = state.member_buckets(k, keys, "dst", ttl_us)
+    mb = materialize(state.member_buckets(k, keys, "dst", ttl_us))
     eps = state.episodes(k, keys, ttl_us, members=mb)
     mem = state.episode_members(k, keys, "dst", ttl_us, members=mb)
     sets = (mem.groupBy(*keys, "episode_start")
