@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 # One token: a key at the start of the line or after a space, then '=', then
 # either a double-quoted value (to the next quote or the end of the line) or
-# the rest of the space-delimited token.  Group 1 is the key, group 2 the raw value.
-TOKEN_PATTERN = r'(?:^| )([^ =]+)=("[^"]*"?|[^ ]*)'
+# the rest of the space-delimited token.  Group 1 is the key.  Group 2 is the
+# value already cleaned: a quoted value without its quotes, a plain value
+# without trailing commas (the commas and quotes stay outside the group).
+# Cleaning inside the pattern keeps every field lookup a small expression.
+TOKEN_PATTERN = r'(?:^| )([^ =]+)="?((?<==")[^"]*|(?<==)[^ ]*?(?=,*(?: |$)))"?'
 
 # White space removed from both ends of a line before it is read by name.
-_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+_EDGE_SPACE = " \t\r\n"
 
 # Fields the typed log table reads by name.
 NAMED_FIELDS = (
@@ -34,7 +37,7 @@ DIGITS = r"^[0-9]+$"
 
 def trimmed(line: Column) -> Column:
     """The line without leading and trailing spaces, tabs, CR and LF."""
-    return F.regexp_replace(line, _EDGE_SPACE, "")
+    return F.btrim(line, F.lit(_EDGE_SPACE))
 
 
 def token_keys(line: Column) -> Column:
@@ -42,24 +45,15 @@ def token_keys(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 1)
 
 
-def token_raw_values(line: Column) -> Column:
-    """Raw values (quotes and commas still in place) of all tokens, in order."""
+def token_values(line: Column) -> Column:
+    """Cleaned values of all tokens, in order, aligned with ``token_keys``."""
     return F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 2)
 
 
-def clean_value(raw: Column) -> Column:
-    """A raw token value with its quotes removed (quoted) or trailing commas
-    removed (plain), using plain string functions rather than patterns."""
-    n = F.length(raw)
-    closed = (n >= 2) & raw.endswith('"')
-    unquoted = F.when(closed, raw.substr(F.lit(2), n - 2)).otherwise(raw.substr(F.lit(2), n))
-    return F.when(raw.startswith('"'), unquoted).otherwise(F.rtrim(raw, F.lit(",")))
-
-
-def named_value(keys: Column, raw_values: Column, name: str) -> Column:
-    """Cleaned value of the first token named ``name``; null when absent or empty."""
+def named_value(keys: Column, values: Column, name: str) -> Column:
+    """Value of the first token named ``name``; null when absent or empty."""
     pos = F.array_position(keys, F.lit(name)).cast("int")
-    return F.nullif(clean_value(F.get(raw_values, pos - 1)), F.lit(""))
+    return F.nullif(F.get(values, pos - 1), F.lit(""))
 
 
 def digits_to(col: Column, dtype: str) -> Column:

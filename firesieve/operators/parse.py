@@ -30,14 +30,13 @@ def parse_logs(lines: DataFrame, by: str = "name") -> DataFrame:
     detector did; everything else is read by name.
     """
     text = fx.trimmed(F.col("line"))
-    # Keys and raw values come from two passes of one compiled pattern, and
-    # only the looked-up values are cleaned, so everything stays in generated
-    # code.  The arrays are produced by a generator (one row out per row in)
-    # so filters on parsed fields cannot be pushed below it and re-run the
-    # tokeniser once per referenced field.
-    once = F.struct(text.alias("_text"), fx.token_keys(text).alias("_keys"),
-                    fx.token_raw_values(text).alias("_vals"))
-    staged = lines.select("recv_ts", "device_id", "line", F.inline(F.array(once)))
+    # Keys and cleaned values come from two passes of one compiled pattern, so
+    # each field is one array lookup.  The typed fields are then built inside
+    # a generator (one row out per row in): filters on parsed fields stop
+    # above it instead of being pushed down with a copy of the lookups, which
+    # keeps the parse one small piece of generated code the JIT compiles.
+    tokens = lines.select("recv_ts", "device_id", "line", text.alias("_text"),
+                          fx.token_keys(text).alias("_keys"), fx.token_values(text).alias("_vals"))
     val = {name: fx.named_value(F.col("_keys"), F.col("_vals"), name) for name in fx.NAMED_FIELDS}
     ts = F.try_to_timestamp(F.concat_ws(" ", val["date"], val["time"]), F.lit(fx.TIME_FORMAT))
     src, dst, proto = val["src"], val["dst"], val["proto"]
@@ -47,7 +46,7 @@ def parse_logs(lines: DataFrame, by: str = "name") -> DataFrame:
         proto = F.nullif(fx.positional_field(F.col("line"), 24), F.lit(""))
     elif by != "name":
         raise ValueError("by must be 'name' or 'position'")
-    typed = staged.select(
+    row = F.struct(
         "recv_ts", ts.alias("ts"), fx.digits_to(val["seq"], "long").alias("seq"),
         "device_id", src.alias("src"), dst.alias("dst"),
         fx.digits_to(val["dst_port"], "int").alias("dst_port"), proto.alias("proto"),
@@ -57,6 +56,7 @@ def parse_logs(lines: DataFrame, by: str = "name") -> DataFrame:
         val["device_id"].alias("fw_device"), val["devname"].alias("devname"),
         (F.col("_text") == "").alias("_blank"),
     )
+    typed = tokens.select(F.inline(F.array(row)))
     error = (F.when(F.col("_blank"), "empty")
              .when(F.col("ts").isNull(), "bad_time")
              .when(F.col("src").isNull(), "no_src")
