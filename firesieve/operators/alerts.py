@@ -150,7 +150,8 @@ def collapse_reraised(events: DataFrame, gap_us: int = 60_000_000) -> DataFrame:
 def decode_state_rows(rows: DataFrame) -> DataFrame:
     """Decode ``(a/b,v)`` text rows: ``src``, ``key2``, ``evidence_text`` and a
     ``decoded`` flag (false for rows that do not have that shape)."""
-    text = F.regexp_replace(F.col("row"), r"^\s+|\s+$", "")
+    # The white space a regular expression's \s matches, trimmed from both ends.
+    text = F.btrim(F.col("row"), F.lit(" \t\n\x0b\f\r"))
     pattern = r"^\(([^/]*)/([^,]*),(.*)\)$"
     ok = F.coalesce(text.rlike(pattern), F.lit(False))
     return rows.select(
@@ -171,11 +172,16 @@ def cep_score(pattern: Column, text: Column) -> Column:
 
 
 def cep_scoring(rows: DataFrame) -> DataFrame:
-    """Qualifying distinct decoded rows with their first dump time and dumps."""
+    """Qualifying distinct decoded rows with their first dump time and dumps.
+
+    A score depends only on the pattern and the member text, so dumps are
+    first reduced to one row per distinct decoded row (map-side combined) and
+    each distinct row is scored once.
+    """
     dec = decode_state_rows(rows).filter(F.col("decoded"))
-    scored = dec.withColumn("score", cep_score(F.col("pattern"), F.col("evidence_text")))
+    distinct = (dec.groupBy("pattern", "src", "key2", "evidence_text")
+                .agg(F.min("dump_ts").alias("first_dump_ts"), F.count(F.lit(1)).alias("dumps")))
+    scored = distinct.withColumn("score", cep_score(F.col("pattern"), F.col("evidence_text")))
     q = (((F.col("pattern").isin(1, 2)) & (F.col("score") >= 5))
          | ((F.col("pattern") == 3) & (F.col("score") >= 1)))
-    return (scored.filter(q).groupBy("pattern", "src", "key2", "evidence_text", "score")
-            .agg(F.min("dump_ts").alias("first_dump_ts"), F.count(F.lit(1)).alias("dumps"))
-            .select("pattern", "src", "key2", "evidence_text", "score", "first_dump_ts", "dumps"))
+    return scored.filter(q).select("pattern", "src", "key2", "evidence_text", "score", "first_dump_ts", "dumps")

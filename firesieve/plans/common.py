@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firesieve.operators import parse
-from firesieve.session import checkpoint_root, use_utc
+from firesieve.session import scratch_path, use_utc
 from firesieve.sources.tables import read_table
 
 
@@ -49,13 +49,16 @@ DETECTOR_COLUMNS = ("ts", "seq", "src", "dst", "dst_port", "proto", "service", "
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an input that several branches of one job read.
 
-    The rows are written once, as a reliable checkpoint in the shared folder
-    named by ``spark.checkpoint.dir``, so each branch reads them back instead
-    of re-reading and re-parsing the raw lines, and a lost executor does not
-    force the parse to be recomputed.
+    The rows are written once as a Parquet table in a fresh folder below the
+    shared folder named by ``spark.checkpoint.dir`` and read back.  Unlike an
+    RDD checkpoint, which runs a second job over its input, the rows are
+    computed once; each branch reads only the columns it needs, the planner
+    sees the table's real size, and a lost executor does not force the parse
+    to be recomputed.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def detector_input(spark: SparkSession, data_dir: str) -> DataFrame:

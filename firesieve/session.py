@@ -46,8 +46,10 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Read from the session's configuration.  Only when it is unset (local runs)
-    is a folder below the system temporary directory taken for the session.
+    Read from the session's configuration.  Only a local session (master
+    ``local...``) without the setting takes a folder below the system
+    temporary directory; a cluster session without it is an error, since a
+    machine-local folder is not visible to the other executors.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -58,6 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     base = os.environ.get("TMPDIR", "/tmp")
     root = os.path.join(base, f"firesieve-ckpt-{uuid.uuid4().hex[:12]}")
     sc.setCheckpointDir(root)
