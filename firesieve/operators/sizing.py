@@ -1,0 +1,27 @@
+"""Size-checked broadcast of lookup tables.
+
+Rule tables, the device inventory and the recipient list are small by nature,
+and joining the log against them by broadcast avoids shuffling the log.  The
+hint is applied only after checking the size, so a table that grew beyond the
+bound is joined by the planner's own choice instead of being copied to every
+executor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup table may have to be broadcast by hint.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
+    without the hint, so the join falls back to a shuffle join (or to a
+    broadcast only where the planner's size estimate allows it).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
