@@ -47,16 +47,21 @@ def parse_logs(lines: DataFrame, by: str = "name") -> DataFrame:
     elif by != "name":
         raise ValueError("by must be 'name' or 'position'")
     row = F.struct(
-        "recv_ts", ts.alias("ts"), fx.digits_to(val["seq"], "long").alias("seq"),
-        "device_id", src.alias("src"), dst.alias("dst"),
+        ts.alias("ts"), fx.digits_to(val["seq"], "long").alias("seq"),
+        src.alias("src"), dst.alias("dst"),
         fx.digits_to(val["dst_port"], "int").alias("dst_port"), proto.alias("proto"),
         val["service"].alias("service"), val["type"].alias("type"),
         val["subtype"].alias("subtype"), val["pri"].alias("pri"),
-        val["status"].alias("status"), val["log_id"].alias("log_id"), "line",
+        val["status"].alias("status"), val["log_id"].alias("log_id"),
         val["device_id"].alias("fw_device"), val["devname"].alias("devname"),
         (F.col("_text") == "").alias("_blank"),
     )
-    typed = tokens.select(F.inline(F.array(row)))
+    # The raw columns pass through beside the generator, so filters on them
+    # (such as the detector input's text test) still reach the scan.
+    generated = tokens.select("recv_ts", "device_id", "line", F.inline(F.array(row)))
+    typed = generated.select(
+        "recv_ts", "ts", "seq", "device_id", "src", "dst", "dst_port", "proto", "service", "type",
+        "subtype", "pri", "status", "log_id", "line", "fw_device", "devname", "_blank")
     error = (F.when(F.col("_blank"), "empty")
              .when(F.col("ts").isNull(), "bad_time")
              .when(F.col("src").isNull(), "no_src")
@@ -86,9 +91,12 @@ def keep_port_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     return df.filter(F.col(line_col).contains("/"))
 
 
-def kept_lines(logs: DataFrame) -> DataFrame:
-    """Detector input: parsed without error and free of lower-case ``icmp``."""
-    return drop_icmp(logs.filter(F.col("parse_error").isNull()))
+def kept_lines(logs: DataFrame, line_col: str = "line") -> DataFrame:
+    """Detector input: parsed without error and free of lower-case ``icmp``.
+
+    One filter (the text test reaches the Parquet scan as a pushed filter).
+    """
+    return logs.filter(F.col("parse_error").isNull() & ~F.col(line_col).contains("icmp"))
 
 
 def kv_tokens(lines: DataFrame) -> DataFrame:
