@@ -148,25 +148,34 @@ def collapse_reraised(events: DataFrame, gap_us: int = 60_000_000) -> DataFrame:
                       F.col("raises").cast("long").alias("raises"))
 
 
+# The white space a regular expression's \s matches, trimmed from both ends of
+# a dumped row.
+_SPACE = " \t\n\x0b\f\r"
+
+
+def decoded_fields(row: Column) -> list[Column]:
+    """``decoded`` flag, ``src``, ``key2`` and ``evidence_text`` of a dumped
+    ``(a/b,v)`` text row (null fields when it does not have that shape)."""
+    text = F.btrim(row, F.lit(_SPACE))
+    pattern = r"^\(([^/]*)/([^,]*),(.*)\)$"
+    ok = F.coalesce(text.rlike(pattern), F.lit(False))
+    return [ok.alias("decoded"),
+            F.when(ok, F.regexp_extract(text, pattern, 1)).alias("src"),
+            F.when(ok, F.regexp_extract(text, pattern, 2)).alias("key2"),
+            F.when(ok, F.regexp_extract(text, pattern, 3)).alias("evidence_text")]
+
+
 def decode_state_rows(rows: DataFrame) -> DataFrame:
     """Decode ``(a/b,v)`` text rows: ``src``, ``key2``, ``evidence_text`` and a
     ``decoded`` flag (false for rows that do not have that shape)."""
-    # The white space a regular expression's \s matches, trimmed from both ends.
-    text = F.btrim(F.col("row"), F.lit(" \t\n\x0b\f\r"))
-    pattern = r"^\(([^/]*)/([^,]*),(.*)\)$"
-    ok = F.coalesce(text.rlike(pattern), F.lit(False))
-    return rows.select(
-        "*", ok.alias("decoded"),
-        F.when(ok, F.regexp_extract(text, pattern, 1)).alias("src"),
-        F.when(ok, F.regexp_extract(text, pattern, 2)).alias("key2"),
-        F.when(ok, F.regexp_extract(text, pattern, 3)).alias("evidence_text"))
+    return rows.select("*", *decoded_fields(F.col("row")))
 
 
 def cep_score(pattern: Column, text: Column) -> Column:
     """Score of a decoded row as the rule engine computes it."""
     plus = F.length(text) - F.length(F.regexp_replace(text, r"\+", ""))
-    watched = sum((F.when(F.instr(text, w) > 0, 1).otherwise(0) for w in catalogs.WATCHLIST[1:]),
-                  F.when(F.instr(text, catalogs.WATCHLIST[0]) > 0, 1).otherwise(0))
+    labels = F.array(*[F.lit(w) for w in catalogs.WATCHLIST])
+    watched = F.size(F.filter(labels, lambda w: F.instr(text, w) > 0))
     from firesieve.operators.detect import signature_contained
     return (F.when(pattern == 1, plus + 1).when(pattern == 2, watched)
             .when(pattern == 3, signature_contained(text)).cast("int"))
@@ -175,14 +184,22 @@ def cep_score(pattern: Column, text: Column) -> Column:
 def cep_scoring(rows: DataFrame) -> DataFrame:
     """Qualifying distinct decoded rows with their first dump time and dumps.
 
-    A score depends only on the pattern and the member text, so dumps are
-    first reduced to one row per distinct decoded row (map-side combined) and
-    each distinct row is scored once.
+    A trimmed row text and its decoded ``(src, key2, evidence_text)`` determine
+    each other (the text is ``(src/key2,evidence_text)``), so dumps are first
+    reduced to one row per pattern and trimmed text (map-side combined), and
+    only those distinct rows are decoded and scored; a key dumped again at
+    every dump is read by the patterns once.
     """
-    dec = decode_state_rows(rows).filter(F.col("decoded"))
-    distinct = (dec.groupBy("pattern", "src", "key2", "evidence_text")
+    trimmed = rows.select("pattern", "dump_ts", F.btrim(F.col("row"), F.lit(_SPACE)).alias("row"))
+    distinct = (trimmed.groupBy("pattern", "row")
                 .agg(F.min("dump_ts").alias("first_dump_ts"), F.count(F.lit(1)).alias("dumps")))
-    scored = distinct.withColumn("score", cep_score(F.col("pattern"), F.col("evidence_text")))
+    # Decoded inside a one-row-per-row generator: the filters below cannot be
+    # pushed beneath it into the pre-aggregation, so each distinct row is
+    # decoded and scored once, in small generated code.
+    dec = (distinct.select("pattern", "first_dump_ts", "dumps",
+                           F.inline(F.array(F.struct(*decoded_fields(F.col("row"))))))
+           .filter(F.col("decoded")))
+    scored = dec.withColumn("score", cep_score(F.col("pattern"), F.col("evidence_text")))
     q = (((F.col("pattern").isin(1, 2)) & (F.col("score") >= 5))
          | ((F.col("pattern") == 3) & (F.col("score") >= 1)))
     return scored.filter(q).select("pattern", "src", "key2", "evidence_text", "score", "first_dump_ts", "dumps")
