@@ -10,6 +10,8 @@ code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,10 +52,17 @@ def token_values(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 2)
 
 
-def named_value(keys: Column, values: Column, name: str) -> Column:
-    """Value of the first token named ``name``; null when absent or empty."""
-    pos = F.array_position(keys, F.lit(name)).cast("int")
-    return F.nullif(F.get(values, pos - 1), F.lit(""))
+def named_value(keys: str, values: str, name: str) -> Column:
+    """Value of the first token named ``name``; null when absent or empty.
+
+    ``keys`` and ``values`` name the token columns.  The lookup is written as
+    one SQL expression, which builds in a single call instead of one call per
+    sub-expression; a parse builds fifteen of them.
+    """
+    for ident in (keys, values, name):
+        if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", ident):
+            raise ValueError(f"not a plain field or column name: {ident!r}")
+    return F.expr(f"nullif(get({values}, cast(array_position({keys}, '{name}') as int) - 1), '')")
 
 
 def digits_to(col: Column, dtype: str) -> Column:

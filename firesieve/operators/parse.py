@@ -37,7 +37,7 @@ def parse_logs(lines: DataFrame, by: str = "name") -> DataFrame:
     # keeps the parse one small piece of generated code the JIT compiles.
     tokens = lines.select("recv_ts", "device_id", "line", text.alias("_text"),
                           fx.token_keys(text).alias("_keys"), fx.token_values(text).alias("_vals"))
-    val = {name: fx.named_value(F.col("_keys"), F.col("_vals"), name) for name in fx.NAMED_FIELDS}
+    val = {name: fx.named_value("_keys", "_vals", name) for name in fx.NAMED_FIELDS}
     ts = F.try_to_timestamp(F.concat_ws(" ", val["date"], val["time"]), F.lit(fx.TIME_FORMAT))
     src, dst, proto = val["src"], val["dst"], val["proto"]
     if by == "position":
