@@ -35,9 +35,9 @@ SPACE = "▁"
 LITERAL_SPACE = "\udc81"
 UNUSED_SCORE = -1e8
 BYTE_SCORE = -14.0
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 LONGEST_BATCHED = 40
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 ENCODED = ("ids array<int>, score double, "
            "alternatives array<struct<score:double,changes:array<struct<at:int,length:int,ids:array<int>>>>>, "
@@ -343,17 +343,16 @@ def with_segmentation(docs: DataFrame, model: PieceModel, n: int = 4, column: st
     @F.pandas_udf(ENCODED)
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         segmenter = Segmenter(shared.value, PieceHashes(shared.value))
-        for batch in texts:
-            rows = []
-            for some in by_size(batch):
-                split = [split_words(t or "") for t in some]
-                segmenter.prepare(split)
-                for text, words in zip(some, split):
-                    if text is None:
-                        rows.append((None, None, None, None))
-                        continue
-                    ids, score, others = segmenter.encode(words, n)
-                    rows.append((ids, score, others, decode_ids(ids.tolist(), shared.value) == text))
+        # Results leave in the same small runs in which texts are worked on.
+        for some in (run for batch in texts for run in by_size(batch)):
+            rows, split = [], [split_words(t or "") for t in some]
+            segmenter.prepare(split)
+            for text, words in zip(some, split):
+                if text is None:
+                    rows.append((None, None, None, None))
+                    continue
+                ids, score, others = segmenter.encode(words, n)
+                rows.append((ids, score, others, decode_ids(ids.tolist(), shared.value) == text))
             yield pd.DataFrame(rows, columns=["ids", "score", "alternatives", "round_trip"])
 
     return docs.withColumn(column, encode("text"))
