@@ -1,8 +1,7 @@
 """Rule tables: counted categories, danger values, watched services, signatures.
 
-The tables are tiny and fixed in size, so operators join them with an explicit
-``broadcast`` hint; their size does not grow with the data.  Callers may pass
-their own DataFrames with the same columns instead.
+The tables are tiny and fixed in size; the planner broadcasts them by itself.
+Callers may pass their own DataFrames with the same columns instead.
 """
 
 from __future__ import annotations
@@ -74,13 +73,9 @@ def category_catalog(spark: SparkSession) -> DataFrame:
 
 
 def signature_catalog(spark: SparkSession) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("signature_id", T.IntegerType(), False),
-        T.StructField("ports", T.ArrayType(T.StringType(), False), False),
-        T.StructField("name", T.StringType(), False),
-    ])
-    return spark.createDataFrame(
-        [(sid, list(ports), name) for sid, ports, name in SIGNATURES], schema)
+    """``(signature_id, ports, name)``, as SQL values, so that the planner knows how small the table is."""
+    rows = ", ".join(f"({sid}, array('{a}', '{b}'), '{name}')" for sid, (a, b), name in SIGNATURES)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS t(signature_id, ports, name)")
 
 
 def service_watchlist(spark: SparkSession) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from firesieve.functions import catalogs, fields as fx
 from firesieve.operators import state
-from firesieve.operators.sizing import broadcast_if_small
 
 PATTERNS = (1, 2, 3)
 ALERT_SENDER = "alerts@notify.example.net"
@@ -73,7 +72,7 @@ def message_id(*cols: Column) -> Column:
 
 def render_notifications(events: DataFrame, recipients: DataFrame, sender: str = "alerts") -> DataFrame:
     """One message per alert event and subscribed recipient."""
-    subs = broadcast_if_small(subscriptions(recipients))
+    subs = subscriptions(recipients)
     joined = events.join(subs, "pattern")
     out = rendered(joined, "raised_ts")
     return out.select(message_id(F.col("event_id"), F.col("recipient")).alias("message_id"),

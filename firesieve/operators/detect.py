@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from firesieve.functions import catalogs, fields as fx
 from firesieve.operators import state
-from firesieve.operators.sizing import broadcast_if_small
 
 WINDOW_US = 20 * 1_000_000
 SIG_SIZE_US = 1_000_000
@@ -171,7 +170,7 @@ def signature_lookup(sequences: DataFrame, signatures: DataFrame) -> DataFrame:
     """Sequences equal as a whole to a signature, with its id and name.
 
     The signature table has a fixed size, so it is broadcast after a size check."""
-    sig = broadcast_if_small(signatures.select(F.col("ports").alias("sequence"), "signature_id", "name"))
+    sig = signatures.select(F.col("ports").alias("sequence"), "signature_id", "name")
     return sequences.join(sig, "sequence")
 
 

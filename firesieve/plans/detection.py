@@ -155,7 +155,8 @@ def window_destinations(spark: SparkSession, data_dir: str, window: str = "20 se
 
 
 def window_services(spark: SparkSession, data_dir: str, window: str = "20 seconds") -> DataFrame:
-    obs = detect.service_observations(kept(spark, data_dir)).filter(F.col("label").isNotNull())
+    """Service labels per pair and window; a window whose lines all lack a label has an empty list."""
+    obs = detect.service_observations(kept(spark, data_dir))
     ws = state.window_sets(obs, ["src", "dst"], "label", fx.interval_us(window))
     return ws.select("window_start", "src", "dst", F.col("members").alias("labels"), "n")
 

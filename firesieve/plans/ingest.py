@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firesieve.operators import parse
-from firesieve.operators.sizing import broadcast_if_small
 from firesieve.plans.common import fw_lines, logs, spread, table
 
 
@@ -59,8 +58,8 @@ def device_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The inventory has a fixed, small size and is broadcast after a size check.
     """
     lg = logs(spark, data_dir).filter(F.col("ts").isNotNull())
-    inv = broadcast_if_small(table(spark, data_dir, "fw_devices").select(
-        F.col("device_id").alias("inv_id"), F.col("devname").alias("inv_name"), "retired_ts"))
+    inv = table(spark, data_dir, "fw_devices").select(
+        F.col("device_id").alias("inv_id"), F.col("devname").alias("inv_name"), "retired_ts")
     j = lg.join(inv, lg["fw_device"] == inv["inv_id"], "left")
     known = F.col("inv_id").isNotNull()
     return (j.groupBy(F.col("fw_device").alias("device_id"))

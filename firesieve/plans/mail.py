@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from firesieve.functions import fields as fx
 from firesieve.operators import alerts as A
 from firesieve.operators.sequences import previous_value, running_sum
-from firesieve.operators.sizing import broadcast_if_small
 from firesieve.plans.common import table
 
 UTC = dt.timezone.utc
@@ -112,8 +111,8 @@ def recipient_mail_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     per = (mail.groupBy(A.normalise_address(F.col("recipient")).alias("recipient"))
            .agg(F.count(F.lit(1)).alias("mails"), F.count(F.when(is_alert, 1)).alias("alert_mails"),
                 F.count(F.when(is_alert & F.col("read_ts").isNull(), 1)).alias("unread_end")))
-    listed = broadcast_if_small(table(spark, data_dir, "alert_recipients").select(
-        A.normalise_address(F.col("recipient")).alias("recipient"), F.col("active").alias("_active")))
+    listed = table(spark, data_dir, "alert_recipients").select(
+        A.normalise_address(F.col("recipient")).alias("recipient"), F.col("active").alias("_active"))
     out = per.join(listed, "recipient", "left")
     return out.select("recipient", "mails", "alert_mails", "unread_end",
                       F.col("_active").isNotNull().alias("listed"), F.col("_active").alias("active"))

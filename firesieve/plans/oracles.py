@@ -318,8 +318,9 @@ FROM kept GROUP BY ALL"""
 
 WINDOW_SERVICES = _with(LOGS_CTE, LABELS_CTE) + """
 SELECT make_timestamp((epoch_us(ts) // 20000000) * 20000000) AS window_start, src, dst,
-       list(DISTINCT label ORDER BY label) AS labels, count(DISTINCT label) AS n
-FROM labelled WHERE label IS NOT NULL GROUP BY ALL"""
+       coalesce(list(DISTINCT label ORDER BY label) FILTER (WHERE label IS NOT NULL), []) AS labels,
+       count(DISTINCT label) AS n
+FROM labelled GROUP BY ALL"""
 
 STATE_EPISODES = _with(LOGS_CTE, _episodes_sql("src, proto", "kept", "dst")) + """
 SELECT src, proto, episode_start, max(ts) AS episode_end, list(DISTINCT dst ORDER BY dst) AS destinations,
@@ -469,7 +470,7 @@ WITH r_ AS (
                        ORDER BY r.requested_ts, r.request_id) AS rn
   FROM forward_requests r LEFT JOIN alert_events e ON e.event_id = r.event_id
 ), f_ AS (
-  SELECT request_id, event_id, recipient, raised_ts IS NULL AS missing,
+  SELECT request_id, event_id, norm AS recipient, raised_ts IS NULL AS missing,
     coalesce(requested_ts < raised_ts, false) AS early, rn > 1 AS is_repeat
   FROM r_
 )

@@ -109,6 +109,29 @@ def cep_scores_from_store(spark: SparkSession, output: str) -> DataFrame:
 
 # ---------------------------------------------------------------- alarm job
 
+def alarm_rows(pattern: int, batch: DataFrame) -> DataFrame:
+    """One micro-batch of a detector in the shape of the alert table, with the key that makes an alert unique.
+
+    A signature hit lies in overlapping windows that may close in different
+    micro-batches; its key is the hit itself, so only the first window counts.
+    """
+    from firesieve.plans.detection import alert_id
+
+    null_s = F.lit(None).cast("string")
+    null_i = F.lit(None).cast("int")
+    if pattern == 3:
+        rows = D.signature_hits_of_windows(batch).select(
+            "alert_ts", F.lit(3).alias("pattern"), "src", "dst", null_s.alias("proto"), "evidence", "score", "signature_id",
+            F.sha2(F.to_json(F.struct("src", "dst", "signature_id", F.unix_micros("first_ts").alias("t"))), 256).alias("hit"))
+    else:
+        rows = batch.select(
+            "alert_ts", F.lit(pattern).alias("pattern"), "src", (null_s if pattern == 1 else F.col("dst")).alias("dst"),
+            (F.col("proto") if pattern == 1 else null_s).alias("proto"), "evidence", "score", null_i.alias("signature_id"),
+            null_s.alias("hit"))
+    return (rows.select(alert_id(), "*").withColumn("alert_key", F.coalesce("hit", "alert_id")).drop("hit")
+            .withColumn("alert_date", F.to_date("alert_ts")))
+
+
 def run_stream_alarm_job(lines_factory, checkpoint: str, output: str, trigger: dict | None = None) -> list:
     """The streaming alarm job: three detector queries (one stateful operator
     each, as Structured Streaming requires) appending into one alert table
@@ -119,30 +142,14 @@ def run_stream_alarm_job(lines_factory, checkpoint: str, output: str, trigger: d
     fresh streaming DataFrame of lines for each query.  Returns the started
     queries; read the table with :func:`alerts_from_store`.
     """
-    from firesieve.plans.detection import alert_id
     from firesieve.sources.sinks import append_new
 
     base = checkpoint.rstrip("/")
     out = output.rstrip("/")
-    null_s = F.lit(None).cast("string")
-    null_i = F.lit(None).cast("int")
-
-    def shape(pattern: int, batch: DataFrame) -> DataFrame:
-        if pattern == 1:
-            rows = batch.select("alert_ts", F.lit(1).alias("pattern"), "src", null_s.alias("dst"), "proto",
-                                "evidence", "score", null_i.alias("signature_id"))
-        elif pattern == 2:
-            rows = batch.select("alert_ts", F.lit(2).alias("pattern"), "src", "dst", null_s.alias("proto"),
-                                "evidence", "score", null_i.alias("signature_id"))
-        else:
-            hits = D.signature_hits_of_windows(batch)
-            rows = hits.select("alert_ts", F.lit(3).alias("pattern"), "src", "dst", null_s.alias("proto"),
-                               "evidence", "score", "signature_id")
-        return rows.select(alert_id(), "*").withColumn("alert_date", F.to_date("alert_ts"))
 
     def sink_for(pattern: int, name: str):
         def sink(batch: DataFrame, batch_id: int) -> None:
-            append_new(batch.sparkSession, shape(pattern, batch), f"{out}/detector={name}", "alert_id",
+            append_new(batch.sparkSession, alarm_rows(pattern, batch), f"{out}/detector={name}", "alert_key",
                        partition_by=["alert_date"])
         return sink
 

@@ -10,8 +10,9 @@ import os
 import random
 import tempfile
 
+from pyspark.sql import functions as F
+
 from firesieve.operators import parse
-from firesieve.operators.sizing import broadcast_if_small
 from firesieve.sources.lines import FW_LINES_SCHEMA
 
 BASE = dt.datetime(2026, 3, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
@@ -117,9 +118,23 @@ def test_detector_input_filter_reaches_the_scan(spark, capsys):
     assert [r["dst"] for r in kept.collect()] == ["203.0.113.1"]
 
 
-def test_broadcast_only_within_the_row_bound(spark, capsys):
-    small = spark.range(5)
-    broadcast_if_small(small, max_rows=10).join(spark.range(100), "id").explain(True)
-    assert "strategy=broadcast" in capsys.readouterr().out
-    broadcast_if_small(small, max_rows=3).join(spark.range(100), "id").explain(True)
-    assert "strategy=broadcast" not in capsys.readouterr().out
+def test_planner_broadcasts_the_rule_tables(spark, capsys):
+    from firesieve.functions.catalogs import SIGNATURES, signature_catalog
+
+    rules = signature_catalog(spark)
+    assert rules.count() == len(SIGNATURES)
+    spark.range(100).withColumn("signature_id", F.col("id").cast("int")).join(rules, "signature_id").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_signature_hit_in_two_micro_batches_is_one_alert(spark, scratch):
+    from firesieve.sources.sinks import append_new
+    from firesieve.streaming.jobs import alarm_rows
+
+    for end in ("10:00:01", "10:00:01.5"):
+        batch = spark.sql(f"""SELECT named_struct('end', timestamp'2026-03-02 {end}') AS window, 2L AS lines,
+            '10.0.0.1' AS src, '10.0.0.2' AS dst, named_struct('ts', timestamp'2026-03-02 10:00:00.6', 'port', '445') AS a,
+            named_struct('ts', timestamp'2026-03-02 10:00:00.7', 'port', '4444') AS b""")
+        append_new(spark, alarm_rows(3, batch), f"{scratch}/alerts", "alert_key")
+    alerts = spark.read.parquet(f"{scratch}/alerts").collect()
+    assert [str(r["alert_ts"])[11:] for r in alerts] == ["10:00:01"]
