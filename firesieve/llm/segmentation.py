@@ -35,6 +35,7 @@ SPACE = "▁"
 LITERAL_SPACE = "\udc81"
 UNUSED_SCORE = -1e8
 BYTE_SCORE = -14.0
+SCORE_UNITS = 2 ** 32
 CACHED_WORDS = 400_000
 LONGEST_BATCHED = 40
 BATCH_CHARS = 1_000_000
@@ -245,29 +246,31 @@ class Segmenter:
         A* runs backward from the end; what is left to the start costs exactly
         what the forward pass found.
         """
-        ends: list[list[tuple[int, str, float]]] = [[]]
-        best = [0.0]
+        # Whole numbers keep equal scores equal; of these, the search follows the one nearest the start.
+        whole = lambda p: round(p * SCORE_UNITS)
+        ends: list[list[tuple[int, str, int]]] = [[]]
+        best = [0]
         for j in range(1, len(word) + 1):
-            arcs = [(i, word[i:j], p) for i in range(max(0, j - self.model.longest), j)
+            arcs = [(i, word[i:j], whole(p)) for i in range(max(0, j - self.model.longest), j)
                     if (p := self.model.scores.get(word[i:j])) is not None]
             if not arcs or arcs[-1][0] < j - 1:
-                arcs.append((j - 1, word[j - 1], self.char_score(word[j - 1])))
+                arcs.append((j - 1, word[j - 1], whole(self.char_score(word[j - 1]))))
             ends.append(arcs)
             best.append(max(best[i] + p for i, _, p in arcs))
         out, order = [], 0
-        queue = [(-best[-1], 0, len(word), 0.0, None)]
+        queue = [(-best[-1], len(word), 0, 0, None)]
         while queue and len(out) < n:
-            total, _, at, after, path = heapq.heappop(queue)
+            total, at, _, after, path = heapq.heappop(queue)
             if at == 0:
                 ids: list[int] = []
                 while path:
                     ids += self.piece_ids(path[0])
                     path = path[1]
-                out.append((-total, tuple(ids)))
+                out.append((-total / SCORE_UNITS, tuple(ids)))
                 continue
             for i, piece, p in ends[at]:
                 order += 1
-                heapq.heappush(queue, (-(best[i] + p + after), order, i, p + after, (piece, path)))
+                heapq.heappush(queue, (-(best[i] + p + after), i, order, p + after, (piece, path)))
         return out
 
     def n_best_row(self, words: list[str], n: int) -> list[tuple[float, tuple[tuple[int, ...], ...]]]:
