@@ -6,10 +6,11 @@ common buckets.  A pair from a bucket is compared a few MinHash values at a
 time and dropped as soon as the posterior probability of reaching the threshold
 is negligible; the rest is verified on the shingles themselves.
 
-A bucket never yields all its pairs.  Each round picks one member of every
-bucket at random and compares the others with it, unless they are in its group
-already.  Rounds go on until one finds no new link, so a group of any size costs
-work in proportion to its members.
+A bucket never yields all its pairs.  The first round picks one member of every
+bucket at random and compares the others with it.  Buckets that still hold
+several groups are then divided by a few more MinHash values, in several ways at
+once, so that what is left meets more similar texts.  Rounds go on until one
+finds no new link; a group of any size costs work in proportion to its members.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firesieve.llm.common import free_name, store
@@ -31,6 +32,7 @@ BANDS, ROWS = 25, 5
 HASHES = 128
 STEP = 16
 TOLERANCE = 1e-3
+DIVISIONS = 4
 
 _rng = np.random.default_rng(20)
 FACTORS = _rng.integers(0, 2 ** 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -117,6 +119,26 @@ def describe_texts(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(describe, "text_key string, bands array<bigint>, sketch binary")
 
 
+def bucket_parts(turn: int) -> Column:
+    """An array with the keys of the buckets a member joins in a round.
+
+    In the first it is the band's own; later, each of ``DIVISIONS`` keys adds
+    five bytes of the sketch.
+    """
+    if turn == 0:
+        return F.array("bucket")
+    ways = [[(5 * (DIVISIONS * turn + d) + k) * 41 % HASHES + 1 for k in range(5)] for d in range(DIVISIONS)]
+    return F.array(*[F.xxhash64("bucket", F.lit(d), *[F.substring("sketch", place, 1) for place in way])
+                     for d, way in enumerate(ways)])
+
+
+def unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups and had more than one pair to compare."""
+    rooted = members.where("n > 2").join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
+    return members.join(mixed.select("bucket"), "bucket", "left_semi")
+
+
 def merge_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
     """Connect ``groups(id, root)`` by ``links(a, b)``: every linked id gets the smallest id of its group.
 
@@ -156,7 +178,7 @@ def group_texts(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float
     texts = store(rows.groupBy("text_key").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
                   .withColumn("id", F.monotonically_increasing_id()), "texts")
     members = texts.select("id", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    crowded = members.groupBy("bucket").count().where("count > 1").withColumnRenamed("count", "n")
     members = store(members.join(crowded, "bucket"), "buckets")
     some = members.select("id").distinct().join(texts.select("id", "text_key", "sketch"), "id")
     wording = docs.join(some.select("id", "text_key"), "text_key").groupBy("id").agg(F.first("text").alias("text"))
@@ -179,8 +201,10 @@ def group_texts(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float
 
     groups, all_links, turn = None, None, 0
     while True:
-        grouped = members.withColumn("root", F.col("id")) if groups is None else members.join(groups, "id", "left") \
-            .withColumn("root", F.coalesce("root", "id"))
+        state = some.select("id", "sketch")
+        state = state.withColumn("root", F.col("id")) if groups is None else \
+            state.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        grouped = members.join(state, "id").select("id", "root", F.explode(bucket_parts(turn)).alias("bucket"))
         chosen = grouped.groupBy("bucket").agg(F.min(F.struct(
             F.xxhash64("id", "bucket", F.lit(turn)).alias("draw"), "id", "root")).alias("pick"))
         pairs = (grouped.join(chosen, "bucket").where(F.col("root") != F.col("pick.root"))
@@ -192,6 +216,8 @@ def group_texts(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float
             break
         all_links = links if all_links is None else all_links.unionByName(links)
         groups = merge_groups(groups, links)
+        if turn == 0:
+            members = store(unsettled(members, groups), "buckets")
         turn += 1
     if groups is None:
         return texts.select("text_key", F.col("text_key").alias("group_key"), F.lit(0).cast("long").alias("n_links"))
