@@ -8,7 +8,7 @@ lookups, all inside generated code.  Bad rows never fail a job: they keep a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firesieve.functions import fields as fx
@@ -91,12 +91,17 @@ def keep_port_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     return df.filter(F.col(line_col).contains("/"))
 
 
+def is_kept(line_col: str = "line") -> Column:
+    """Whether a parsed line is detector input: no parse error and no lower-case ``icmp``."""
+    return F.col("parse_error").isNull() & ~F.col(line_col).contains("icmp")
+
+
 def kept_lines(logs: DataFrame, line_col: str = "line") -> DataFrame:
     """Detector input: parsed without error and free of lower-case ``icmp``.
 
     One filter (the text test reaches the Parquet scan as a pushed filter).
     """
-    return logs.filter(F.col("parse_error").isNull() & ~F.col(line_col).contains("icmp"))
+    return logs.filter(is_kept(line_col))
 
 
 def kv_tokens(lines: DataFrame) -> DataFrame:

@@ -153,10 +153,11 @@ def run_stream_alarm_job(lines_factory, checkpoint: str, output: str, trigger: d
                        partition_by=["alert_date"])
         return sink
 
+    sweep = D.episode_sink(f"{base}/sweep-episodes", D.SWEEP, sink_for(1, "sweep"))
+    enumeration = D.episode_sink(f"{base}/enumeration-episodes", D.ENUMERATION, sink_for(2, "enumeration"))
     return [
-        D.start_stream(D.stream_sweep_alerts(lines_factory()), sink_for(1, "sweep"), f"{base}/sweep", trigger),
-        D.start_stream(D.stream_enumeration_alerts(lines_factory()), sink_for(2, "enumeration"),
-                       f"{base}/enumeration", trigger),
+        D.start_stream(D.stream_sweep_windows(lines_factory()), sweep, f"{base}/sweep", trigger),
+        D.start_stream(D.stream_enumeration_windows(lines_factory()), enumeration, f"{base}/enumeration", trigger),
         D.start_stream(D.stream_signature_windows(lines_factory()), sink_for(3, "signature"),
                        f"{base}/signature", trigger),
     ]
