@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from firesieve.functions import catalogs, fields as fx
 from firesieve.operators import detect, parse, state
 from firesieve.plans.common import detector_input, kept, logs, materialize
+from firesieve.session import scratch_path
 
 UTC = dt.timezone.utc
 
@@ -48,6 +49,11 @@ def enumeration_alerts(spark: SparkSession, data_dir: str, threshold: int = 5,
                                      ttl and fx.interval_us(ttl), match, reuse=materialize)
 
 
+def enumeration_alerts_substring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service enumeration that counts a watched service when its text occurs inside a label."""
+    return enumeration_alerts(spark, data_dir, match="substring")
+
+
 def signature_alerts(spark: SparkSession, data_dir: str, window: str = "1 second",
                      slide: str = "500 milliseconds") -> DataFrame:
     """Exploit signatures: a pair's ports in a sliding window equal a signature."""
@@ -220,23 +226,28 @@ def run_alarm_state_dump_job(spark: SparkSession, source: str, output: str,
 SEED_CUTOFF = _ts(2026, 3, 15)
 
 
-def seeded_sweep_state(spark: SparkSession, data_dir: str, cutoff: dt.datetime = SEED_CUTOFF,
-                       snapshot_path: str | None = None) -> DataFrame:
-    """Sweep state continued from a stored snapshot.
+def store_sweep_snapshot(spark: SparkSession, data_dir: str, snapshot: str, cutoff: dt.datetime = SEED_CUTOFF) -> None:
+    """Write the running destination state of the lines before ``cutoff`` to the new folder ``snapshot``."""
+    older = kept(spark, data_dir).filter(F.col("ts") < F.lit(cutoff))
+    _running_destinations(older, reuse=materialize).write.parquet(snapshot)
+
+
+def continue_sweep_state(spark: SparkSession, data_dir: str, snapshot: str, updated: str,
+                         since: dt.datetime = SEED_CUTOFF) -> DataFrame:
+    """Fold the lines at or after ``since`` into the state stored in ``snapshot``.
 
-    The snapshot is the running destination state of lines before ``cutoff``;
-    it is written to ``snapshot_path`` (a fresh folder below the checkpoint root
-    by default) and read back, then only lines at or after ``cutoff`` are
-    folded in.  The updated state is written next to it for the next run.
+    The result is written to the new folder ``updated``, from which the next run can continue.
     """
-    from firesieve.session import scratch_path
-    k = detector_input(spark, data_dir)
-    path = snapshot_path or scratch_path(spark, "sweep-state")
-    _running_destinations(k.filter(F.col("ts") < F.lit(cutoff))).write.mode("overwrite").parquet(f"{path}/seed")
-    seed = spark.read.parquet(f"{path}/seed")
-    updated = fold_into_seed(seed, k.filter(F.col("ts") >= F.lit(cutoff)))
-    updated.write.mode("overwrite").parquet(f"{path}/next")
-    return spark.read.parquet(f"{path}/next")
+    newer = materialize(kept(spark, data_dir).filter(F.col("ts") >= F.lit(since)).select("src", "proto", "dst", "ts"))
+    fold_into_seed(spark.read.parquet(snapshot), newer).write.parquet(updated)
+    return spark.read.parquet(updated)
+
+
+def seeded_sweep_state(spark: SparkSession, data_dir: str, cutoff: dt.datetime = SEED_CUTOFF) -> DataFrame:
+    """Sweep state continued from a snapshot that is stored first, in a fresh folder below the checkpoint root."""
+    path = scratch_path(spark, "sweep-state")
+    store_sweep_snapshot(spark, data_dir, f"{path}/seed", cutoff)
+    return continue_sweep_state(spark, data_dir, f"{path}/seed", f"{path}/next", cutoff)
 
 
 def fold_into_seed(seed: DataFrame, newer: DataFrame) -> DataFrame:
