@@ -1,32 +1,37 @@
 """Benchmark passages in training text, edited copies included.
 
-Runs of four words from the test items are looked for in every text.  The rarer
-ones seed pairs of passage and item; runs that half the corpus uses would pair
-anything with anything.  A Smith-Waterman alignment of the words then scores
-each pair, so that changed, missing and added words cost little.
+A Smith-Waterman alignment of the words scores a text against an item, so that
+changed, missing and added words cost little.  Only places that can reach the
+wanted score are aligned.  They are told by seeds: a few words in order, with a
+word or two skipped between them.  An alignment with a given score has room for
+only so many edits, so it must hold a certain number of seeds close together;
+places with fewer are passed over, and no place is dropped for having common ones.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firesieve.llm.common import free_name, store
+from firesieve.llm.common import free_name
 from firesieve.sources.tables import read_table
 
-GRAM = 4
 WORD = re.compile(r"\w+")
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SCORE = 0.5
-# A seed may be this many times as frequent as its item's median, or this frequent in any case.
-COMMON_RATIO, COMMON_FLOOR = 10, 100
-FILTER_SLOTS = 1 << 22
+LEAST_WORDS = 4
+# Item words that one pass over the texts looks for; more items take more passes.
+BLOCK_WORDS = 250_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -34,11 +39,15 @@ def split_words(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def gram_keys(words: list[str], size: int = GRAM) -> np.ndarray:
+def word_ids(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def gram_keys(words: list[str], size: int) -> np.ndarray:
     """A signed 64-bit key for each run of ``size`` words; texts with fewer words have none."""
     if len(words) < size:
         return np.zeros(0, np.int64)
-    ids = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    ids = word_ids(words)
     n = len(words) - size + 1
     keys = ids[:n].copy()
     for k in range(1, size):
@@ -46,8 +55,36 @@ def gram_keys(words: list[str], size: int = GRAM) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def slots(keys: np.ndarray) -> np.ndarray:
-    return (keys.view(np.uint64) >> np.uint64(42)).astype(np.int64)
+def seed_keys(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and first places of all seeds: ``size`` words in order with fewer than ``size`` skipped between them.
+
+    Words with the id 0 are in no seed.
+    """
+    known = ids != 0
+    ways = [(0, d) for d in range(1, 3)] if size == 2 else [(0, a, b) for a in range(1, 4) for b in range(a + 1, 5)]
+    keys, starts = [], []
+    for way in ways:
+        n = max(0, len(ids) - way[-1])
+        start = np.flatnonzero(np.logical_and.reduce([known[step:step + n] for step in way]))
+        key = ids[start]
+        for step in way[1:]:
+            key = (key ^ (key >> np.uint64(29))) * MIX + ids[start + step]
+        keys.append(key)
+        starts.append(start)
+    return np.concatenate(keys), np.concatenate(starts)
+
+
+def least_seeds(n_words: int, min_score: float) -> tuple[int, int]:
+    """``(size, number)`` of the seeds that any alignment with ``min_score`` shares with an item of ``n_words``.
+
+    An alignment with M matches and C edits scores 2M - C.  Seeds of two words
+    that it does not hold cost it two edits each, so at least ``min_score *
+    n_words - 1`` are left; those of three words cost three, and each edit
+    breaks two of them at most.  Three words are rarer, but short items have
+    room for too few.
+    """
+    three = (4 * min_score - 1) * n_words / 3 - 2
+    return (3, math.ceil(three - 1e-9)) if three > 1e-9 else (2, max(1, math.ceil(min_score * n_words - 1 - 1e-9)))
 
 
 def align(item: list[str], passage: list[str]) -> tuple[float, int, int]:
@@ -81,77 +118,116 @@ def align(item: list[str], passage: list[str]) -> tuple[float, int, int]:
     return best / (MATCH * len(item)), begin, end
 
 
-def find_passages(docs: DataFrame, wanted: np.ndarray, margin: int) -> DataFrame:
-    """Stretches of text around word runs that pass the filter ``wanted``: ``(key, start, passage, grams)``.
-
-    Runs closer than ``margin`` share a passage, which reaches ``margin`` words
-    beyond its first and last run: an item's length on either side.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)  # FILTER_SLOTS bits, whatever the number of items
-    names = ["key", "start", "passage", "grams"]
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.unpackbits(shared.value).view(bool)
-        for batch in batches:
-            rows = []
-            for key, text in zip(batch["key"], batch["text"]):
-                words = split_words(text)
-                keys = gram_keys(words)
-                hits = np.flatnonzero(bits[slots(keys)])
-                if not len(hits):
-                    continue
-                for run in np.split(hits, np.flatnonzero(np.diff(hits) > margin) + 1):
-                    begin, end = max(0, int(run[0]) - margin), int(run[-1]) + GRAM + margin
-                    rows.append((key, begin, " ".join(words[begin:end]), np.unique(keys[run])))
-            yield pd.DataFrame(rows, columns=names)
-
-    kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInPandas(scan, f"key {kind}, start int, passage string, grams array<bigint>")
+class Seeds(NamedTuple):
+    """The seeds of one size, sorted by key, with the number of their item; ``used`` tells by a key's top bits that it may be one."""
+
+    size: int
+    used: np.ndarray
+    shift: np.uint64
+    keys: np.ndarray
+    owners: np.ndarray
+
+
+class ItemIndex:
+    """Items of a benchmark and their seeds, to find in one text after another."""
+
+    def __init__(self, items: list[tuple[object, list[str]]], min_score: float):
+        self.items, self.min_score = items, min_score
+        vocabulary = list({w for _, words in items for w in words})
+        self.numbers = dict(zip(vocabulary, word_ids(vocabulary).tolist()))
+        least = [least_seeds(len(words), min_score) for _, words in items]
+        self.needed = np.array([n for _, n in least], np.int64)
+        # An alignment that reaches the score covers no more words of the text.
+        self.reach = np.array([math.ceil(len(words) * max(1, 3 - 2 * min_score)) for _, words in items], np.int64)
+        self.seeds = []
+        for size in sorted({s for s, _ in least}):
+            found = [(k, np.unique(seed_keys(word_ids(items[k][1]), size)[0])) for k, (s, _) in enumerate(least) if s == size]
+            keys = np.concatenate([x for _, x in found])
+            owners = np.repeat([k for k, _ in found], [len(x) for _, x in found])
+            order = np.argsort(keys, kind="stable")
+            bits = max(12, (8 * len(keys)).bit_length())
+            used, shift = np.zeros(1 << bits, bool), np.uint64(64 - bits)
+            used[keys >> shift] = True
+            self.seeds.append(Seeds(size, used, shift, keys[order], owners[order]))
+
+    def places(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
+        """``(item number, begin, end)`` of the stretches that hold enough seeds of an item."""
+        ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint64, len(words))
+        for seeds in self.seeds:
+            keys, starts = seed_keys(ids, seeds.size)
+            hit = np.flatnonzero(seeds.used[keys >> seeds.shift])
+            first = np.searchsorted(seeds.keys, keys[hit])
+            count = np.searchsorted(seeds.keys, keys[hit], "right") - first
+            total = int(count.sum())
+            if not total:
+                continue
+            rows = np.arange(total) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
+            # Each place of the text counts once for an item.
+            pairs = np.unique(seeds.owners[rows] * len(ids) + np.repeat(starts[hit], count))
+            owner, at = np.divmod(pairs, len(ids))
+            last = np.arange(len(pairs)) + self.needed[owner] - 1
+            inside = np.minimum(last, len(pairs) - 1)
+            enough = (last < len(pairs)) & (owner[inside] == owner) & (at[inside] - at <= self.reach[owner])
+            owner, at = owner[enough], at[enough]
+            if not len(at):
+                continue
+            reach = self.reach[owner]
+            cuts = np.flatnonzero((np.diff(owner) != 0) | (np.diff(at) > 2 * reach[1:])) + 1
+            for part in np.split(np.arange(len(at)), cuts):
+                k = part[0]
+                yield int(owner[k]), max(0, int(at[k] - reach[k])), int(at[part[-1]] + reach[k])
+
+    def leaks(self, text: str) -> Iterator[tuple[object, float, int, int]]:
+        """``(item_id, score, start_word, end_word)`` of the places where ``text`` holds an item."""
+        words = split_words(text)
+        for k, begin, end in self.places(words):
+            item_id, item = self.items[k]
+            score, start, stop = align(item, words[begin:end])
+            if score >= self.min_score:
+                yield item_id, score, begin + start, begin + stop
+
+
+def item_blocks(items: DataFrame, min_score: float) -> Iterator[ItemIndex]:
+    """The items in parts of about ``BLOCK_WORDS`` words, so that neither driver nor tasks hold all of a large benchmark."""
+    size = F.regexp_count("text", F.lit(r"[\p{L}\p{N}_]+"))
+    n_blocks = (items.select(F.sum(size)).first()[0] or 0) // BLOCK_WORDS + 1
+    for block in range(n_blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).distinct().collect()
+        split = [(r["item_id"], split_words(r["text"])) for r in rows]
+        split = [x for x in split if len(x[1]) >= LEAST_WORDS]
+        if split:
+            yield ItemIndex(split, min_score)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", min_score: float = MIN_SCORE) -> DataFrame:
     """Pairs ``(key, item_id, score, start_word, end_word)`` of texts that hold most of an item.
 
     ``docs`` has ``key`` and ``text``, ``items`` has ``item_id`` and ``text``.
-    ``score`` is 1 for a word-for-word copy; pairs below ``min_score`` are left
-    out.  A pair appears once, with its best place.  Null and empty texts, and
-    items of fewer than four words, have no leaks; repeated rows count as one.
+    ``score`` is 1 for a word-for-word copy; pairs below ``min_score``, which
+    must be over 0.25, are left out.  A pair appears once, with its best place.
+    Null and empty texts, and items of fewer than four words, have no leaks;
+    repeated rows count as one.
     """
+    if min_score <= 0.25:
+        raise ValueError("min_score must be over 0.25")
+    docs = docs.select(F.col(key).alias("key"), "text").where(F.col("text").isNotNull())
     items = items.select("item_id", "text").where(F.col("text").isNotNull())
-
-    @F.pandas_udf("array<bigint>")
-    def grams_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(gram_keys(split_words(t))) for t in texts])
-
-    grams = store(items.select("item_id", F.explode(grams_of("text")).alias("gram")).distinct(), "item-grams")
-    slot = F.shiftrightunsigned("gram", 42)
-    wanted = np.zeros(FILTER_SLOTS, bool)
-    # At most FILTER_SLOTS numbers come back.
-    wanted[grams.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    longest = items.select(F.max(F.regexp_count("text", F.lit(r"[\p{L}\p{N}_]+")))).first()[0] or 0
-    passages = store(find_passages(docs.select(F.col(key).alias("key"), "text"), np.packbits(wanted), max(longest, GRAM)),
-                     "passages").withColumn("passage_key", F.xxhash64("passage"))
-
-    hits = passages.select("passage_key", F.explode("grams").alias("gram"))
-    seen = grams.join(hits.groupBy("gram").count(), "gram")
-    usual = seen.groupBy("item_id").agg(F.percentile_approx("count", 0.5).alias("usual"))
-    seeds = seen.join(usual, "item_id").where(
-        F.col("count") <= F.greatest(F.lit(COMMON_FLOOR), COMMON_RATIO * F.col("usual"))).select("gram", "item_id")
-    # Copies of a passage are aligned once.
-    pairs = hits.distinct().join(seeds, "gram").select("passage_key", "item_id").distinct()
-    texts = passages.groupBy("passage_key").agg(F.first("passage").alias("passage"))
-
-    @F.pandas_udf("score double, begin int, end int")
-    def aligned(item: pd.Series, passage: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([align(split_words(a), b.split(" ")) for a, b in zip(item, passage)],
-                            columns=["score", "begin", "end"])
-
-    scored = (pairs.join(items, "item_id").join(texts, "passage_key")
-              .select("passage_key", "item_id", aligned("text", "passage").alias("a")).select("passage_key", "item_id", "a.*")
-              .where(F.col("score") >= min_score))
-    found = passages.select("key", "start", "passage_key").join(scored, "passage_key")
-    best = found.groupBy("key", "item_id").agg(F.max(F.struct(
-        "score", (-(F.col("start") + F.col("begin"))).alias("start"), (F.col("start") + F.col("end")).alias("end"))).alias("b"))
+    names = ["key", "item_id", "score", "start", "end"]
+    kinds = f"key {docs.schema['key'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}"
+    schema = f"{kinds}, score double, start int, end int"
+
+    def scan(index: Broadcast) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def batches_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield pd.DataFrame([(k, *leak) for k, text in zip(batch["key"], batch["text"])
+                                    for leak in index.value.leaks(text)], columns=names)
+
+        return batches_of
+
+    found = docs.sparkSession.createDataFrame([], schema)
+    for block in item_blocks(items, min_score):
+        found = found.unionByName(docs.mapInPandas(scan(docs.sparkSession.sparkContext.broadcast(block)), schema))
+    best = found.groupBy("key", "item_id").agg(F.max(F.struct("score", (-F.col("start")).alias("start"), "end")).alias("b"))
     return best.select(F.col("key").alias(key), "item_id", F.col("b.score").alias("score"),
                        (-F.col("b.start")).alias("start_word"), F.col("b.end").alias("end_word"))
 

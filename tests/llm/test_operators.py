@@ -148,6 +148,14 @@ def test_edited_benchmark_passages_are_found(spark):
     assert contamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_widely_copied_leak_does_not_hide_itself(spark):
+    item = prose(70, 40).split()
+    edited = " ".join(w if k % 6 else "changed" for k, w in enumerate(item))
+    docs = spark.createDataFrame([(k, f"{edited} copy{k} {prose(k, 5)}") for k in range(400)] + [(400, " ".join(item))], DOCS)
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert set(by_id(contamination.find_leaks(docs, items))) == set(range(401))
+
+
 def test_alignment_scores_match_brute_force():
     rng = random.Random(3)
     for _ in range(40):
