@@ -156,6 +156,23 @@ def test_widely_copied_leak_does_not_hide_itself(spark):
     assert set(by_id(contamination.find_leaks(docs, items))) == set(range(401))
 
 
+def test_every_edit_within_the_score_limit_is_found():
+    rng = random.Random(6)
+    for n in (4, 6, 7, 12, 16, 20, 40):
+        for _ in range(40):
+            item = [f"w{rng.randrange(1000)}" for _ in range(n)]
+            step, kind = rng.randint(1, 5), rng.choice(["change", "drop", "add", "mixed"])
+            edited = []
+            for k, word in enumerate(item):
+                how = rng.choice(["change", "drop", "add"]) if kind == "mixed" else kind
+                edit = (k + 1) % step == 0 if kind != "mixed" else rng.random() < 0.3
+                edited += [word] if not edit else {"change": ["x"], "drop": [], "add": [word, "x"]}[how]
+            text = ["before"] * 70 + edited + ["after"] * 70
+            score = contamination.align(item, text)[0]
+            found = list(contamination.ItemIndex([(1, item)], 0.5).leaks(" ".join(text)))
+            assert [f[1] for f in found] == ([score] if score >= 0.5 else [])
+
+
 def test_alignment_scores_match_brute_force():
     rng = random.Random(3)
     for _ in range(40):
