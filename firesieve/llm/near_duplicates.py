@@ -1,16 +1,13 @@
-"""Groups of near-duplicate texts: an n-gram Jaccard join with Bayesian pruning.
+"""Groups of near-duplicate texts: an n-gram Jaccard join.
 
 Two texts are linked when their sets of five-word shingles have a Jaccard
 similarity of at least the threshold.  MinHash bands put similar texts into
-common buckets.  A pair from a bucket is compared a few MinHash values at a
-time and dropped as soon as the posterior probability of reaching the threshold
-is negligible; the rest is verified on the shingles themselves.
-
-A bucket never yields all its pairs.  The first round picks one member of every
-bucket at random and compares the others with it.  Buckets that still hold
-several groups are then divided by a few more MinHash values, in several ways at
-once, so that what is left meets more similar texts.  Rounds go on until one
-finds no new link; a group of any size costs work in proportion to its members.
+common buckets, and the shingles themselves decide.
+
+Texts that share buckets, directly or through others, form a family.  Inside a
+family every text is compared with every other, in blocks, so that a large
+family is spread over many tasks.  A block returns one row for each linked text,
+with the number of its links, and never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -19,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firesieve.llm.common import free_name, store
@@ -29,10 +26,8 @@ from firesieve.sources.tables import read_table
 SHINGLE = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 25, 5
-HASHES = 128
-STEP = 16
-TOLERANCE = 1e-3
-DIVISIONS = 4
+HASHES = BANDS * ROWS
+BLOCK = 512
 
 _rng = np.random.default_rng(20)
 FACTORS = _rng.integers(0, 2 ** 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -55,49 +50,13 @@ def min_hashes(keys: np.ndarray) -> np.ndarray:
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One 64-bit bucket key for each band of values."""
-    rows = signature[:BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64)
+    rows = signature.reshape(BANDS, ROWS).astype(np.uint64)
     key = np.arange(BANDS, dtype=np.uint64)
     for k in range(ROWS):
         key = (key ^ (key >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + rows[:, k]
     return (key ^ (key >> np.uint64(31))).view(np.int64)
 
 
-def sketch(signature: np.ndarray) -> bytes:
-    """One byte of each value: enough to compare, an eighth of the size with the band keys."""
-    return ((signature * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes()
-
-
-def least_matches(threshold: float, tolerance: float) -> list[int]:
-    """For 16, 32, ... compared bytes, the fewest matches that leave the threshold within reach.
-
-    All similarities are equally likely beforehand; unequal values share a byte
-    once in 256 times.
-    """
-    similarity = (np.arange(2000) + 0.5) / 2000
-    match = similarity + (1 - similarity) / 256
-    out = []
-    for n in range(STEP, HASHES + 1, STEP):
-        for m in range(n + 1):
-            log = m * np.log(match) + (n - m) * np.log1p(-match)
-            weight = np.exp(log - log.max())
-            if weight[similarity >= threshold].sum() / weight.sum() >= tolerance:
-                break
-        out.append(m)
-    return out
-
-
-def within_reach(a: np.ndarray, b: np.ndarray, least: list[int]) -> np.ndarray:
-    """Which pairs of sketches survive the comparison in steps."""
-    alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
-    for k, needed in enumerate(least):
-        part = slice(k * STEP, (k + 1) * STEP)
-        matches[alive] += (a[alive, part] == b[alive, part]).sum(1)
-        alive = alive[matches[alive] >= needed]
-    out = np.zeros(len(a), bool)
-    out[alive] = True
-    return out
-
-
 def jaccard(a: str, b: str) -> float:
     x, y = shingles(a), shingles(b)
     both = len(np.intersect1d(x, y, assume_unique=True))
@@ -105,51 +64,60 @@ def jaccard(a: str, b: str) -> float:
 
 
 def describe_texts(docs: DataFrame) -> DataFrame:
-    """``(text_key, bands, sketch)`` for each row of ``docs(text_key, text)`` that has a word."""
+    """``(text_key, bands)`` for each row of ``docs(text_key, text)`` that has a word."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, text in zip(batch["text_key"], batch["text"]):
                 keys = shingles(text)
                 if len(keys):
-                    signature = min_hashes(keys)
-                    rows.append((key, band_keys(signature), sketch(signature)))
-            yield pd.DataFrame(rows, columns=["text_key", "bands", "sketch"])
+                    rows.append((key, band_keys(min_hashes(keys))))
+            yield pd.DataFrame(rows, columns=["text_key", "bands"])
 
-    return docs.mapInPandas(describe, "text_key string, bands array<bigint>, sketch binary")
+    return docs.mapInPandas(describe, "text_key string, bands array<bigint>")
 
 
-def bucket_parts(turn: int) -> Column:
-    """An array with the keys of the buckets a member joins in a round.
+def links_among(texts: list[str], sides: np.ndarray, crossing: bool, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, one text of its linked group and the number of its links.
 
-    In the first it is the band's own; later, each of ``DIVISIONS`` keys adds
-    five bytes of the sketch.
+    When ``crossing``, only texts of different sides are compared.
     """
-    if turn == 0:
-        return F.array("bucket")
-    ways = [[(5 * (DIVISIONS * turn + d) + k) * 41 % HASHES + 1 for k in range(5)] for d in range(DIVISIONS)]
-    return F.array(*[F.xxhash64("bucket", F.lit(d), *[F.substring("sketch", place, 1) for place in way])
-                     for d, way in enumerate(ways)])
-
-
-def unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups and had more than one pair to compare."""
-    rooted = members.where("n > 2").join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
-    return members.join(mixed.select("bucket"), "bucket", "left_semi")
-
-
-def merge_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
-    """Connect ``groups(id, root)`` by ``links(a, b)``: every linked id gets the smallest id of its group.
+    keys = [shingles(t) for t in texts]
+    # Sorted by size, the texts that can be similar to one follow it directly.
+    order = np.argsort([len(k) for k in keys], kind="stable")
+    sizes, sides = np.array([len(keys[k]) for k in order]), sides[order]
+    _, numbers = np.unique(np.concatenate([keys[k] for k in order]), return_inverse=True)
+    ends = np.cumsum(sizes)
+    starts, stops = ends - sizes, np.searchsorted(sizes, sizes / threshold + 1e-6, "right")
+    held = np.zeros(len(numbers), np.uint8)
+    labels, counts = np.arange(len(texts)), np.zeros(len(texts), np.int64)
+    for i, stop in enumerate(stops):
+        if stop == i + 1:
+            continue
+        own = numbers[starts[i]:ends[i]]
+        held[own] = 1
+        both = np.add.reduceat(held[numbers[ends[i]:ends[stop - 1]]], starts[i + 1:stop] - ends[i], dtype=np.int64)
+        held[own] = 0
+        linked = both / (sizes[i] + sizes[i + 1:stop] - both) >= threshold
+        if crossing:
+            linked &= sides[i + 1:stop] != sides[i]
+        near = np.flatnonzero(linked) + i + 1
+        if len(near):
+            counts[i] += len(near)
+            counts[near] += 1
+            joined = np.unique(np.append(labels[near], labels[i]))
+            if len(joined) > 1:
+                labels[np.isin(labels, joined)] = joined[0]
+    back = np.argsort(order)
+    return order[labels][back], counts[back]
+
+
+def merge_groups(links: DataFrame) -> DataFrame:
+    """``(id, root)`` for every id in ``links(a, b)``: the root is the smallest id connected with it.
 
     Labels spread to neighbours and then jump to their label's label, so the
     number of steps grows with the logarithm of a group's width.
     """
-    if groups is not None:
-        root = lambda side: F.coalesce(F.col(f"{side}_root"), F.col(side)).alias(side)
-        for side in ("a", "b"):
-            links = links.join(groups.select(F.col("id").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
-        links = links.select(root("a"), root("b")).distinct()
     edges = store(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "edges")
     labels = store(edges.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("root")), "labels")
     while True:
@@ -160,69 +128,60 @@ def merge_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
         moved = store(closer.join(jump, "root").select("id", "old", F.least("root", "next").alias("root")), "labels")
         labels = moved.select("id", "root")
         if moved.where(F.col("old") != F.col("root")).isEmpty():
-            break
-    if groups is None:
-        return labels
-    kept = groups.join(labels.select(F.col("id").alias("root"), F.col("root").alias("new")), "root", "left").select(
-        "id", F.coalesce("new", "root").alias("root"))
-    return store(kept.unionByName(labels.join(groups, "id", "left_anti")), "groups")
+            return labels
+
+
+def find_families(texts: DataFrame) -> DataFrame:
+    """``(id, root)`` for the texts that share a bucket with another one, directly or through others."""
+    members = texts.select("id", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    return merge_groups(members.join(shared, "bucket").where("id != a").select("a", F.col("id").alias("b")).distinct())
 
 
-def group_texts(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
+def family_links(members: DataFrame, threshold: float) -> DataFrame:
+    """``(id, near, n_links)`` from each block that has links of a text in ``members(id, root, text)``.
+
+    ``near`` is a text of the same group.  Families of more than ``BLOCK`` texts
+    are divided, and each two of their parts meet in one block; small families
+    share blocks.
+    """
+    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    n_blocks = members.count() // BLOCK + 1
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    dealt = members.join(sizes, "root").withColumn("part", part).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    dealt = dealt.select(
+        "id", "root", "text", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+        F.when(F.col("parts") == 1, F.pmod(F.xxhash64("root"), F.lit(n_blocks))).otherwise(-1 - F.col("root")).alias("block"))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, family in block.groupby("root"):
+            if len(family) > 1:
+                crossing = family["low"].iloc[0] != family["high"].iloc[0]
+                labels, counts = links_among(family["text"].tolist(), family["part"].to_numpy(), crossing, threshold)
+                ids = family["id"].to_numpy()
+                found.append(pd.DataFrame({"id": ids, "near": ids[labels], "n_links": counts})[counts > 0])
+        return pd.concat(found) if found else pd.DataFrame({"id": [], "near": [], "n_links": []}, dtype="int64")
+
+    return dealt.groupBy("block", "low", "high").applyInPandas(compare, "id long, near long, n_links long")
+
+
+def group_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(text_key, group_key, n_links)`` for each distinct text of ``docs(text_key, text)`` that has a word.
 
     ``group_key`` is the key of one text of the group; ``n_links`` counts the
-    verified links of the text that the rounds found.
+    other texts that are linked to the text.
     """
     rows = describe_texts(docs)
-    texts = store(rows.groupBy("text_key").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    texts = store(rows.groupBy("text_key").agg(F.first("bands").alias("bands"))
                   .withColumn("id", F.monotonically_increasing_id()), "texts")
-    members = texts.select("id", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").count().where("count > 1").withColumnRenamed("count", "n")
-    members = store(members.join(crowded, "bucket"), "buckets")
-    some = members.select("id").distinct().join(texts.select("id", "text_key", "sketch"), "id")
-    wording = docs.join(some.select("id", "text_key"), "text_key").groupBy("id").agg(F.first("text").alias("text"))
-    some = store(some.select("id", "sketch").join(wording, "id"), "candidates")
-    least = least_matches(threshold, tolerance)
-
-    @F.pandas_udf("boolean")
-    def promising(a: pd.Series, b: pd.Series) -> pd.Series:
-        table = lambda s: np.frombuffer(b"".join(s), np.uint8).reshape(-1, HASHES)
-        return pd.Series(within_reach(table(a), table(b), least))
-
-    @F.pandas_udf("double")
-    def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([jaccard(x, y) for x, y in zip(a, b)], dtype=float)
-
-    def both(pairs: DataFrame, column: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(some.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-        return pairs
-
-    groups, all_links, turn = None, None, 0
-    while True:
-        state = some.select("id", "sketch")
-        state = state.withColumn("root", F.col("id")) if groups is None else \
-            state.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        grouped = members.join(state, "id").select("id", "root", F.explode(bucket_parts(turn)).alias("bucket"))
-        chosen = grouped.groupBy("bucket").agg(F.min(F.struct(
-            F.xxhash64("id", "bucket", F.lit(turn)).alias("draw"), "id", "root")).alias("pick"))
-        pairs = (grouped.join(chosen, "bucket").where(F.col("root") != F.col("pick.root"))
-                 .select(F.least("id", "pick.id").alias("a"), F.greatest("id", "pick.id").alias("b")).distinct())
-        close = both(pairs, "sketch").where(promising("sketch_a", "sketch_b")).select("a", "b")
-        links = store(both(close, "text").withColumn("similarity", similarity("text_a", "text_b"))
-                      .where(F.col("similarity") >= threshold).select("a", "b"), "links")
-        if links.isEmpty():
-            break
-        all_links = links if all_links is None else all_links.unionByName(links)
-        groups = merge_groups(groups, links)
-        if turn == 0:
-            members = store(unsettled(members, groups), "buckets")
-        turn += 1
-    if groups is None:
-        return texts.select("text_key", F.col("text_key").alias("group_key"), F.lit(0).cast("long").alias("n_links"))
-    ends = all_links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    found = groups.join(ends, "id")
+    families = find_families(texts).join(texts.select("id", "text_key"), "id")
+    wording = docs.join(families.select("id", "text_key"), "text_key").groupBy("id").agg(F.first("text").alias("text"))
+    members = store(families.select("id", "root").join(wording, "id"), "families")
+    links = store(family_links(members, threshold), "links")
+    groups = merge_groups(links.select(F.col("near").alias("a"), F.col("id").alias("b")).distinct())
+    found = groups.join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id")
     named = found.join(texts.select(F.col("id").alias("root"), F.col("text_key").alias("group_key")), "root").select(
         "id", "group_key", "n_links")
     return texts.select("id", "text_key").join(named, "id", "left").select(
@@ -233,7 +192,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row for each row of ``docs(doc_id, text)`` with its group: ``(doc_id, class_id, n_links, n_copies)``.
 
     ``class_id`` is the smallest id in the group, ``n_links`` the number of
-    other texts found linked to the document's own, ``n_copies`` the number of
+    other texts linked to the document's own, ``n_copies`` the number of
     documents with exactly its text.  Texts without a word are never grouped:
     null and empty texts get their own id, no links and one copy.
     """

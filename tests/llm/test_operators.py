@@ -134,6 +134,25 @@ def test_near_duplicates_equal_exact_components(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_of_a_large_family_are_all_counted(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 40)
+    rng, base = random.Random(12), prose(90, 150).split()
+    texts = []
+    for _ in range(150):
+        copy = list(base)
+        for _ in range(rng.randint(0, 5)):
+            copy[rng.randrange(len(copy))] = f"new{rng.randint(0, 9999)}"
+        texts.append(" ".join(copy))
+    texts = sorted(set(texts))
+    links = [0] * len(texts)
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if near_duplicates.jaccard(texts[a], texts[b]) >= 0.8:
+            links[a] += 1
+            links[b] += 1
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS)))
+    assert max(links) > 50 and [found[k]["n_links"] for k in range(len(texts))] == links
+
+
 def test_edited_benchmark_passages_are_found(spark):
     item = prose(50, 40).split()
     edited = [w if k % 9 else "changed" for k, w in enumerate(item)]
