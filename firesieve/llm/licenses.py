@@ -1,14 +1,17 @@
 """License notices in text, found by an ordered set of signature rules.
 
-Each license has a name pattern; each name is looked for in several forms, from
-a machine-readable tag to a bare mention, which makes several hundred rules in
-order of trust.  A rule runs only on texts that hold its keyword.  Where
+Each license has name patterns; each name is looked for in several forms, from
+a machine-readable tag to a bare mention.  Sentences that only one license's
+text has tell it where it does not name itself.  Words may be apart by any run of
+white space and comment marks.  A rule runs only on texts that hold its keyword.  Where
 detections overlap, the more trusted one wins, and a longer one hides those of
 its own rank inside it.  Everything is a column expression, row by row.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ LICENSES = (
     ("apache", "apache", r"apache(?: software)? licen[sc]e"),
     ("artistic", "artistic", r"(?:perl )?artistic licen[sc]e(?: 2\.0)?"),
     ("beerware", "beer-ware", r"beer-ware licen[sc]e"),
-    ("blue-oak", "blue oak", r"blue oak model licen[sc]e"),
+    ("blue-oak", "oak", r"blue oak model licen[sc]e"),
     ("boost", "boost", r"boost software licen[sc]e"),
     ("bsd-2-clause", "bsd", r"(?:bsd[- ]2[- ]clause|simplified bsd|freebsd)(?: licen[sc]e)?"),
     ("bsd-3-clause", "bsd", r"(?:(?:new |modified )?bsd[- ]3[- ]clause|new bsd|modified bsd)(?: licen[sc]e)?"),
@@ -41,50 +44,71 @@ LICENSES = (
     ("cc0", "cc0", r"cc0(?:[- ]1\.0)?(?: universal)?"),
     ("cddl", "distribution", r"common development and distribution licen[sc]e"),
     ("cecill", "cecill", r"cecill(?:-[bc])?"),
-    ("cpl", "common public", r"common public licen[sc]e"),
+    ("cpl", "common", r"common public licen[sc]e"),
     ("ecl", "educational", r"educational community licen[sc]e"),
     ("epl", "eclipse", r"eclipse public licen[sc]e(?:,? (?:version |v)?[12]\.0)?"),
-    ("eupl", "european union", r"european union public licen[sc]e"),
-    ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e"),
+    ("eupl", "european", r"european union public licen[sc]e"),
+    ("gfdl", "documentation", r"(?:gnu )?free documentation licen[sc]e"),
     ("gpl-2.0", "gpl", r"gpl[- ]?v?2(?:\.0)?"),
     ("gpl-3.0", "gpl", r"gpl[- ]?v?3(?:\.0)?"),
-    ("gpl-2.0", "general public",
-     r"(?<!lesser )(?<!affero )(?:gnu )?general public licen[sc]e,? (?:as published [a-z ]{1,60},? )?(?:version |v)2"),
-    ("gpl-3.0", "general public",
-     r"(?<!lesser )(?<!affero )(?:gnu )?general public licen[sc]e,? (?:as published [a-z ]{1,60},? )?(?:version |v)3"),
-    ("gpl", "general public", r"(?<!lesser )(?<!affero )(?:gnu )?general public licen[sc]e"),
+    ("gpl-2.0", "general",
+     r"(?<!lesser )(?<!affero )(?:gnu )?general public licen[sc]e,? (?:as published [a-z ,]{1,120} )?(?:version |v)2"),
+    ("gpl-3.0", "general",
+     r"(?<!lesser )(?<!affero )(?:gnu )?general public licen[sc]e,? (?:as published [a-z ,]{1,120} )?(?:version |v)3"),
+    ("gpl", "general", r"(?<!lesser )(?<!affero )(?:gnu )?general public licen[sc]e"),
     ("isc", "isc", r"isc licen[sc]e"),
     ("ipl", "ibm", r"ibm public licen[sc]e"),
     ("lgpl-2.1", "lgpl", r"lgpl[- ]?v?2\.1"),
     ("lgpl-3.0", "lgpl", r"lgpl[- ]?v?3(?:\.0)?"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e(?:,? (?:version |v)?[23](?:\.[01])?)?"),
     ("lppl", "latex", r"latex project public licen[sc]e"),
-    ("mit", "mit", r"(?:mit|expat)(?: licen[sc]e|-licen[sc]ed)"),
-    ("mit", "free of charge", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
+    ("mit", "mit", r"mit(?: licen[sc]e|-licen[sc]ed)"),
+    ("mit", "expat", r"expat(?: licen[sc]e|-licen[sc]ed)"),
+    ("mit", "charge", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e,? (?:version |v)?1\.1"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e,? (?:version |v)?2\.0"),
     ("mpl", "mozilla", r"mozilla public licen[sc]e"),
     ("ms-pl", "microsoft", r"microsoft public licen[sc]e"),
     ("ms-rl", "microsoft", r"microsoft reciprocal licen[sc]e"),
-    ("ncsa", "ncsa", r"(?:university of illinois/)?ncsa open source licen[sc]e"),
-    ("odbl", "open database", r"open database licen[sc]e"),
-    ("odc-by", "open data commons", r"open data commons attribution licen[sc]e"),
-    ("ofl", "open font", r"(?:sil )?open font licen[sc]e(?:,? (?:version |v)?1\.1)?"),
-    ("ogl", "open government", r"open government licen[sc]e"),
+    ("ncsa", "ncsa", r"(?:university of illinois )?ncsa open source licen[sc]e"),
+    ("odbl", "database", r"open database licen[sc]e"),
+    ("odc-by", "commons", r"open data commons attribution licen[sc]e"),
+    ("ofl", "font", r"(?:sil )?open font licen[sc]e(?:,? (?:version |v)?1\.1)?"),
+    ("ogl", "government", r"open government licen[sc]e"),
     ("openssl", "openssl", r"openssl licen[sc]e"),
     ("php", "php", r"php licen[sc]e"),
     ("psf", "python", r"python software foundation licen[sc]e"),
     ("postgresql", "postgresql", r"postgresql licen[sc]e"),
     ("proprietary", "confidential", r"proprietary and confidential"),
-    ("public-domain", "public domain", r"public domain"),
-    ("reserved", "rights reserved", r"all rights reserved"),
+    ("public-domain", "domain", r"public domain"),
+    ("reserved", "reserved", r"all rights reserved"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain"),
-    ("wtfpl", "do what the", r"do what the f[a-z*]+ you want to public licen[sc]e"),
-    ("zlib", "zlib", r"zlib(?:/libpng)? licen[sc]e"),
+    ("wtfpl", "want", r"do what the f[a-z*]+ you want to public licen[sc]e"),
+    ("zlib", "zlib", r"zlib(?: libpng)? licen[sc]e"),
     ("zpl", "zope", r"zope public licen[sc]e"),
 )
 
+# label, keyword, pattern of a sentence from the license's own text or file header.
+SENTENCES = (
+    ("apache-2.0", "compliance", r"you may not use this file except in compliance with the licen[sc]e"),
+    ("artistic", "package", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("beerware", "stuff", r"you can do whatever you want with this stuff"),
+    ("boost", "organization", r"free of charge, to any person or organization obtaining a copy of the software and accompanying"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms,? with or without modification"),
+    ("bsd-3-clause", "endorse", r"nor the names of (?:its|any|other) contributors may be used to endorse or promote products"),
+    ("cc0", "deed", r"the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("gpl", "verbatim", r"everyone is permitted to copy and distribute verbatim copies of this licen[sc]e document"),
+    ("isc", "purpose", r"permission to use, copy, modify,? and (?:or )?distribute this software for any purpose with or without fee"),
+    ("mit", "notice", r"the above copyright notice and this permission notice (?:\(including the next paragraph\) )?shall be included in all"),
+    ("mpl-2.0", "covered", r"covered software is provided under this licen[sc]e on an"),
+    ("ofl", "font", r"the font software, modified or unmodified, in part or in whole, must be distributed entirely under this licen[sc]e"),
+    ("postgresql", "agreement", r"for any purpose, without fee, and without a written agreement is hereby granted"),
+    ("unlicense", "compile", r"anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+)
+SENTENCE_SCORE = 0.9
+
 # Forms of a notice, most trusted first: pattern around the name, and its score.
 FORMS = (
     (r"spdx-license-identifier:\s*{0}", 1.0),
@@ -95,8 +119,11 @@ FORMS = (
 )
 
 # A notice must hold one of these, so other texts skip the rules.
-GATE = ("licen", "copy", "rights reserved", "public domain", "spdx", "cc by", "cc-by", "cc0", "gpl", "cecill",
-        "confidential", "free of charge", "bsd", "apache", "creative commons", "unencumbered")
+GATE = ("licen", "copy", "reserved", "domain", "spdx", "cc-by", "cc0", "gpl", "cecill", "confidential", "charge", "bsd",
+        "apache", "creative", "unencumbered", "redistribution", "endorse", "fee", "whatever", "deed", "misrepresented")
+GATE_PATTERN = r"cc +by"
+# Read as spaces, one for one, so that places in the text stay.
+MARKS = "\n\r\t\f\u00a0*#/;%"
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 GAP = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]++"
@@ -104,10 +131,24 @@ PHRASES = (("cc-by", ("cc", "by")), ("gpl", ("general", "public", "license")), (
 PHRASE = rf"(?i)(?<!{WORD})(?:" + "|".join(GAP.join(words) for _, words in PHRASES) + rf")(?!{WORD})"
 
 
+def spaced(pattern: str) -> str:
+    """``pattern`` with every space as a run of spaces; those in other character classes stay."""
+    def widen(part: re.Match) -> str:
+        text = part[0]
+        if text == "[- ]":
+            return "(?:-| +)"
+        # What looks behind must have a greatest length.
+        return text if text[0] == "[" else text.replace(" ", " {1,99}" if text[0] == "(" else " +")
+
+    return re.sub(r"\[[^]]*\]|\(\?<![^)]*\)| ", widen, pattern)
+
+
 def signature_rules() -> list[tuple[int, float, str, str, str]]:
-    """``(rank, score, label, keyword, pattern)`` of every form of every license, best rank first."""
-    return [(rank, score, label, keyword, rf"(?<![a-z0-9]){form.format(name)}(?![a-z0-9])")
-            for rank, (form, score) in enumerate(FORMS) for label, keyword, name in LICENSES]
+    """``(rank, score, label, keyword, pattern)`` of every sentence and of every form of every name, best rank first."""
+    rules = [(rank, score, label, keyword, form.format(name))
+             for rank, (form, score) in enumerate(FORMS) for label, keyword, name in LICENSES]
+    rules += [(0, SENTENCE_SCORE, *sentence) for sentence in SENTENCES]
+    return [(*rule, rf"(?<![a-z0-9]){spaced(pattern)}(?![a-z0-9])") for *rule, pattern in sorted(rules, key=lambda r: r[0])]
 
 
 def detections(low: Column) -> Column:
@@ -148,8 +189,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Null and empty texts have none.  Repeated rows are scanned each on its own;
     other columns of ``docs`` are ignored.
     """
-    low = F.lower("text")
-    gate = F.lit(False)
+    low = F.translate(F.lower("text"), MARKS, " " * len(MARKS))
+    gate = F.col("low").rlike(GATE_PATTERN)
     for word in GATE:
         gate = gate | F.contains(F.col("low"), F.lit(word))
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("low", low)

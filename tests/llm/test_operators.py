@@ -264,11 +264,20 @@ def test_license_notices(spark):
     rows = [(1, "Licensed under the Apache License, Version 2.0."), (2, "SPDX-License-Identifier: MIT-licensed"),
             (3, "CC\nBY and all rights reserved"), (4, "the license of birds"), (5, None), (6, "GNU General Public License v3")]
     found = by_id(licenses.scan_licenses(spark.createDataFrame(rows, DOCS)))
-    assert {k: [n["label"] for n in r["notices"]] for k, r in found.items()} == {
-        1: ["apache-2.0"], 2: ["mit"], 3: ["reserved"], 4: [], 5: [], 6: ["gpl-3.0"]}
+    assert {k: sorted(n["label"] for n in r["notices"]) for k, r in found.items()} == {
+        1: ["apache-2.0"], 2: ["mit"], 3: ["cc-by", "reserved"], 4: [], 5: [], 6: ["gpl-3.0"]}
     assert len(licenses.signature_rules()) > 300 and licenses.scan_licenses(odd_rows(spark)).count() == 8
 
 
+def test_license_notices_across_lines_and_without_a_name(spark):
+    cases = [("Mozilla\nPublic  License", "mpl"), ("under the Expat License", "mit"), ("GNU Lesser\n * General Public License", "lgpl"),
+             ("# GNU General Public License as published by\n# the Free Software Foundation, either version 3", "gpl-3.0"),
+             ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted", "bsd"),
+             ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee", "isc")]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], DOCS)))
+    assert [[n["label"] for n in found[k]["notices"]] for k in range(len(cases))] == [[label] for _, label in cases]
+
+
 def test_surrogates_keep_format_identity_and_distinctness(spark):
     rows = [(1, "Mail Ann.Lee7@mail.example.com or +1 (045) 555-3286. Mr. John Smith met Mrs. Jane Smith at 10.0.0.1."),
             (2, "ann.lee7@mail.example.com, +1 045 555 3286, card 4111 1111 1111 1111, Frau Jane Miller"), (3, "clean")]
