@@ -90,6 +90,23 @@ def forward_alerts(events: DataFrame, requests: DataFrame, sender: str = "alerts
                       "event_id", F.lit(sender).alias("sender"), "recipient", "subject", "body")
 
 
+def reconcile_mail(messages: DataFrame, mail: DataFrame) -> DataFrame:
+    """Rendered ``messages`` against delivered ``mail``, one row per event and recipient in either.
+
+    ``expected`` tells whether a message was rendered, ``mails`` how many were
+    delivered, with the first times of sending and reading.  Mail that names no
+    event is left out.
+    """
+    wanted = messages.select("event_id", normalise_address(F.col("recipient")).alias("recipient")).distinct()
+    sent = (mail.filter(F.col("event_id").isNotNull())
+            .groupBy("event_id", normalise_address(F.col("recipient")).alias("recipient"))
+            .agg(F.count("*").alias("mails"), F.min("sent_ts").alias("first_sent_ts"),
+                 F.min("read_ts").alias("first_read_ts")))
+    both = wanted.withColumn("expected", F.lit(True)).join(sent, ["event_id", "recipient"], "full")
+    return both.select("event_id", "recipient", F.coalesce("expected", F.lit(False)).alias("expected"),
+                       F.coalesce("mails", F.lit(0)).cast("long").alias("mails"), "first_sent_ts", "first_read_ts")
+
+
 def qualifying(events: DataFrame) -> DataFrame:
     """Events the rule engine raises: score >= 5 for patterns 1 and 2, >= 1 for 3."""
     q = (((F.col("pattern").isin(1, 2)) & (F.col("score") >= 5))

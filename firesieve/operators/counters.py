@@ -123,6 +123,23 @@ def category_counts(logs: DataFrame, step_us: int = 1_000_000) -> DataFrame:
             .select(fx.micros_ts(F.col("iv")).alias("window_start"), "field", "value", "n"))
 
 
+def catalogued_counts(counts: DataFrame, catalog: DataFrame, start: dt.datetime, end: dt.datetime,
+                      step_us: int) -> DataFrame:
+    """Zero-filled counts for a table ``(field, value)`` of any size.
+
+    ``counts`` comes from ``category_counts`` with the same step.  Every interval
+    in ``[start, end)`` and row of the table gives ``window_start, field, value, n``.
+    """
+    first, last = -(-_epoch_us(start) // step_us), -(-_epoch_us(end) // step_us) - 1
+    # In two steps, since the intervals of a long range don't fit in one array.
+    blocks = F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"), F.lit(1000).cast("long"))
+    wanted = (catalog.select("field", "value").distinct().withColumn("_block", F.explode(blocks))
+              .withColumn("_iv", F.explode(F.sequence("_block", F.least(F.col("_block") + 999, F.lit(last)))))
+              .select(fx.micros_ts(F.col("_iv") * step_us).alias("window_start"), "field", "value"))
+    return wanted.join(counts, ["window_start", "field", "value"], "left").withColumn(
+        "n", F.coalesce("n", F.lit(0)).cast("long"))
+
+
 def wide_names(specs: list[tuple[str, str, str]]) -> list[str]:
     return [f"{s}_{v}".lower() for s, _, v in specs]
 

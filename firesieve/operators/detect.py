@@ -126,6 +126,56 @@ def watchlist_match(kept: DataFrame, watchlist: list[str] | None = None) -> Data
             .agg(F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("lines")))
 
 
+# ---------------------------------------------------------------- review
+
+def threshold_counts(members: DataFrame, keys: list[str], thresholds: list[int]) -> DataFrame:
+    """What each threshold of a set rule would raise: ``threshold, alerts, sources``.
+
+    An episode raises one alert at every threshold up to its number of members,
+    so one pass over the episodes' sizes answers for all thresholds.
+    """
+    sizes = members.groupBy(*keys, "episode_start").agg(F.count("*").alias("size"))
+    per_source = sizes.groupBy("src").agg(*[F.count_if(F.col("size") >= t).alias(f"t{t}") for t in thresholds])
+    total = per_source.agg(*[F.struct(F.lit(t).alias("threshold"), F.coalesce(F.sum(f"t{t}"), F.lit(0)).alias("alerts"),
+                                      F.count_if(F.col(f"t{t}") > 0).alias("sources")).alias(f"t{t}")
+                             for t in thresholds])
+    return total.select(F.inline(F.array(*[f"t{t}" for t in thresholds])))
+
+
+# Per pattern: the columns that name an alert's key, and the one that its evidence lists.
+ALERT_KEYS = {1: (["src", "proto"], "dst"), 2: (["src", "dst"], "label"), 3: (["src", "dst"], "port")}
+
+
+def alert_lines(alerts: DataFrame, kept: DataFrame, bucket_us: int = state.TTL_US) -> DataFrame:
+    """The distinct lines that raised each alert, with their number of copies.
+
+    ``alerts`` has ``pattern, src, dst, proto, signature_id, alert_ts, evidence``
+    and ``since``, the time from which its lines count.  Lines meet alerts by
+    key, member of the evidence and time bucket, so neither a busy source nor a
+    long log fills one task, and few pairs fall outside an alert's time.
+    """
+    def bucket(us: Column) -> Column:
+        return F.floor(us / F.lit(bucket_us)).cast("long")
+
+    lines = kept.select("src", "dst", "proto", "ts", "line", bucket(F.unix_micros("ts")).alias("bucket"),
+                        fx.service_label(F.col("service"), F.col("proto")).alias("label"),
+                        fx.port_token(F.col("service")).alias("port"))
+    wanted = (alerts.withColumn("member", F.explode(F.array_distinct("evidence")))
+              .withColumn("bucket", F.explode(F.sequence(bucket(F.unix_micros("since")),
+                                                         bucket(F.unix_micros("alert_ts") - 1)))))
+    found = []
+    for pattern, (keys, member) in ALERT_KEYS.items():
+        mine = wanted.filter(F.col("pattern") == pattern).select(
+            *keys, "member", "bucket", "signature_id", "alert_ts", "since")
+        theirs = lines.select(*keys, F.col(member).alias("member"), "bucket", "ts", "line")
+        pairs = state.join_keys(theirs, mine, [*keys, "member", "bucket"]).filter(
+            (F.col("ts") >= F.col("since")) & (F.col("ts") < F.col("alert_ts")))
+        names = [F.col(c) if c in keys else F.lit(None).cast("string").alias(c) for c in ("src", "dst", "proto")]
+        found.append(pairs.select(F.lit(pattern).alias("pattern"), *names, "signature_id", "alert_ts", "ts", "line"))
+    every = found[0].unionByName(found[1]).unionByName(found[2])
+    return every.groupBy(*every.columns).agg(F.count("*").alias("copies"))
+
+
 # ---------------------------------------------------------------- signatures
 
 def window_starts(ts: Column, size_us: int, slide_us: int) -> Column:

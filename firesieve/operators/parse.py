@@ -21,13 +21,14 @@ LOG_COLUMNS = (
 TRACKED_FIELDS = ("type", "subtype", "pri", "status", "service", "proto")
 
 
-def parse_logs(lines: DataFrame, by: str = "name") -> DataFrame:
+def parse_logs(lines: DataFrame, by: str = "name", also: tuple[str, ...] = ()) -> DataFrame:
     """Typed log table from ``(recv_ts, device_id, line)`` rows.
 
     Columns are ``LOG_COLUMNS`` plus ``fw_device`` and ``devname``, the device id
     and name written inside the line (``device_id`` stays the collector's tag).
     ``by="position"`` reads src, dst and proto by position as the original
-    detector did; everything else is read by name.
+    detector did; everything else is read by name.  Further columns of ``lines``
+    named in ``also`` are passed through.
     """
     text = fx.trimmed(F.col("line"))
     # Keys and cleaned values come from two passes of one compiled pattern, so
@@ -35,7 +36,7 @@ def parse_logs(lines: DataFrame, by: str = "name") -> DataFrame:
     # a generator (one row out per row in): filters on parsed fields stop
     # above it instead of being pushed down with a copy of the lookups, which
     # keeps the parse one small piece of generated code the JIT compiles.
-    tokens = lines.select("recv_ts", "device_id", "line", text.alias("_text"),
+    tokens = lines.select("recv_ts", "device_id", "line", *also, text.alias("_text"),
                           fx.token_keys(text).alias("_keys"), fx.token_values(text).alias("_vals"))
     val = {name: fx.named_value("_keys", "_vals", name) for name in fx.NAMED_FIELDS}
     ts = F.try_to_timestamp(F.concat_ws(" ", val["date"], val["time"]), F.lit(fx.TIME_FORMAT))
@@ -58,10 +59,10 @@ def parse_logs(lines: DataFrame, by: str = "name") -> DataFrame:
     )
     # The raw columns pass through beside the generator, so filters on them
     # (such as the detector input's text test) still reach the scan.
-    generated = tokens.select("recv_ts", "device_id", "line", F.inline(F.array(row)))
+    generated = tokens.select("recv_ts", "device_id", "line", *also, F.inline(F.array(row)))
     typed = generated.select(
         "recv_ts", "ts", "seq", "device_id", "src", "dst", "dst_port", "proto", "service", "type",
-        "subtype", "pri", "status", "log_id", "line", "fw_device", "devname", "_blank")
+        "subtype", "pri", "status", "log_id", "line", "fw_device", "devname", "_blank", *also)
     error = (F.when(F.col("_blank"), "empty")
              .when(F.col("ts").isNull(), "bad_time")
              .when(F.col("src").isNull(), "no_src")

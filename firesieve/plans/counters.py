@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from firesieve.functions import catalogs, fields as fx
 from firesieve.operators import counters as C
 from firesieve.operators import parse
-from firesieve.plans.common import logs
+from firesieve.plans.common import logs, materialize
 
 UTC = dt.timezone.utc
 RANGE_START = dt.datetime(2026, 3, 1, tzinfo=UTC)
@@ -152,3 +152,16 @@ def sliding_category_counts(spark: SparkSession, data_dir: str, start: dt.dateti
     filled = C.filled_vectors(lines, "ts", start, end, fx.interval_us(window), fx.interval_us(slide),
                               specs=specs)
     return C.to_long(filled, specs, "field")
+
+
+def uncatalogued_value_counts(spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2026, 3, 1),
+                              end: dt.datetime = dt.datetime(2026, 3, 31)) -> DataFrame:
+    """Daily counts, zeros included, of every field value that the 26 categories leave out."""
+    day_us = fx.interval_us("1 day")
+    lines = _counted(spark, data_dir).filter(F.unix_micros("ts").between(
+        C._epoch_us(start), C._epoch_us(end) - 1))
+    counts = materialize(C.category_counts(lines, day_us))
+    known = F.array(*[F.array(F.lit(f), F.lit(v)) for f, vs in catalogs.CATEGORIES for v in vs])
+    left_out = counts.filter(~F.array_contains(known, F.array("field", "value")))
+    found = C.catalogued_counts(counts, left_out, start, end, day_us)
+    return found.select(F.to_date("window_start").alias("day"), "field", "value", "n")

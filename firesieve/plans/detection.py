@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firesieve.functions import catalogs, fields as fx
 from firesieve.operators import detect, parse, state
-from firesieve.plans.common import detector_input, kept, logs, materialize
+from firesieve.plans.common import DETECTOR_COLUMNS, detector_input, kept, logs, materialize
 from firesieve.session import scratch_path
 
 UTC = dt.timezone.utc
@@ -104,6 +104,37 @@ def run_alarm_detect_job(spark: SparkSession, source: str, output: str) -> DataF
     return alerts
 
 
+def alert_evidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every alert of the three detectors, the raw lines that raised it."""
+    k = materialize(kept(spark, data_dir).select(*DETECTOR_COLUMNS, "line"))
+    none = F.lit(None).cast("string")
+    found = [detect.sweep_alerts(k, reuse=materialize).withColumns({"dst": none, "since": F.col("episode_start")}),
+             detect.enumeration_alerts(k, reuse=materialize).withColumns(
+                 {"proto": none, "since": F.col("episode_start")}),
+             detect.signature_alerts(k).withColumns({"proto": none, "since": F.col("first_ts")})]
+    alerts = [a.select(F.lit(p).alias("pattern"), "src", "dst", "proto",
+                       (F.col("signature_id") if p == 3 else F.lit(None).cast("int")).alias("signature_id"),
+                       "alert_ts", "since", "evidence") for p, a in enumerate(found, 1)]
+    every = materialize(alerts[0].unionByName(alerts[1]).unionByName(alerts[2]))
+    return detect.alert_lines(every, k).select("pattern", "src", "dst", "proto", "signature_id", "alert_ts", "ts",
+                                               "line", "copies")
+
+
+def threshold_backtest_job(spark: SparkSession, data_dir: str, highest: int = 16) -> DataFrame:
+    """How many alerts and sources the two set detectors would raise at each threshold from 1 to ``highest``."""
+    k = detector_input(spark, data_dir)
+    thresholds = list(range(1, highest + 1))
+    found = []
+    for obs, keys, member, watched in (
+            (detect.sweep_observations(k), ["src", "proto"], "dst", None),
+            (detect.service_observations(k), ["src", "dst"], "label", detect.watchlist_filter(F.col("member")))):
+        buckets = materialize(state.member_buckets(obs, keys, member))
+        members = state.episode_members(obs, keys, member, member_filter=watched, members=buckets)
+        found.append(detect.threshold_counts(members, keys, thresholds).select(
+            F.lit(len(found) + 1).alias("pattern"), "threshold", "alerts", "sources"))
+    return found[0].unionByName(found[1])
+
+
 # ------------------------------------------------------------- whole-log state
 
 def sweep_candidates(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
@@ -311,6 +342,15 @@ def run_signature_hit_log_job(spark: SparkSession, source: str, output: str) ->
     return hits
 
 
+def signature_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line of text per signature hit: its name, ports and endpoints."""
+    hits = signature_hit_log_job(spark, data_dir)
+    name, ports = (F.element_at(F.create_map(*[F.lit(x) for row in catalogs.SIGNATURES for x in (row[0], text(row))]),
+                                F.col("signature_id")) for text in (lambda r: r[2], lambda r: "+".join(r[1])))
+    report = F.concat(F.lit("Hacking3 : "), name, F.lit("\tproto : "), ports, F.lit("\tsrc/dst : "), "src", F.lit("/"), "dst")
+    return hits.select("window_end", "src", "dst", report.alias("report"))
+
+
 def root_signature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyless variant: one port sequence per sliding window across all hosts."""
     return detect.keyless_sequences(kept(spark, data_dir))

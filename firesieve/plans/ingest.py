@@ -109,3 +109,17 @@ def hourly_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.when(danger, 1)).alias("danger"),
                  F.count_distinct("src").alias("sources"),
                  F.count(F.when(F.col("proto") == "1", 1)).alias("icmp")))
+
+
+PARSE_ERRORS = ("empty", "bad_time", "no_src", "no_dst", "bad_log_id")
+
+
+def parse_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collector tag and day, the share of lines that fail each parse check.
+
+    A line without a readable time belongs to the day on which it arrived.
+    """
+    lines = logs(spark, data_dir)
+    shares = [(F.count(F.when(F.col("parse_error") == e, 1)) / F.count("*")).alias(e) for e in PARSE_ERRORS]
+    return lines.groupBy("device_id", F.to_date(F.coalesce("ts", "recv_ts")).alias("day")).agg(
+        F.count("*").alias("lines"), *shares)

@@ -645,8 +645,93 @@ SELECT a_.src, p1, p2, p3, coalesce(lines, 0) AS lines, coalesce(destinations, 0
        first_ts, last_ts
 FROM a_ LEFT JOIN t_ USING (src)"""
 
+_MEMBERS_1 = _episodes_sql("src, proto", "kept", "dst")
+_MEMBERS_2 = _episodes_sql("src, dst", "labelled", "label", f"label IN ({_WATCH})")
+
+THRESHOLD_BACKTEST = " UNION ALL ".join(f"""
+SELECT {pattern} AS pattern, t.threshold, count(e.size) AS alerts, count(DISTINCT e.src) AS sources
+FROM (SELECT unnest(range(1, 17))::INTEGER AS threshold) t LEFT JOIN (
+  {_with(LOGS_CTE, LABELS_CTE, members)}
+  SELECT src, count(*) AS size FROM m_ GROUP BY {keys}, episode_start
+) e ON e.size >= t.threshold GROUP BY t.threshold"""
+    for pattern, keys, members in ((1, "src, proto", _MEMBERS_1), (2, "src, dst", _MEMBERS_2)))
+
+ALERT_EVIDENCE = f"""
+{_with(LOGS_CTE, LABELS_CTE, PORTS_CTE)}
+SELECT 1 AS pattern, a.src, NULL::VARCHAR AS dst, a.proto, NULL::INTEGER AS signature_id, a.alert_ts, k.ts, k.line,
+       count(*) AS copies
+FROM ({SWEEP_ALERTS}) a JOIN kept k ON k.src = a.src AND k.proto IS NOT DISTINCT FROM a.proto
+  AND k.ts >= a.episode_start AND k.ts < a.alert_ts AND list_contains(a.evidence, k.dst)
+GROUP BY ALL
+UNION ALL
+SELECT 2, a.src, a.dst, NULL, NULL, a.alert_ts, k.ts, k.line, count(*)
+FROM ({ENUMERATION_ALERTS}) a JOIN kept k ON k.src = a.src AND k.dst = a.dst
+  AND k.ts >= a.episode_start AND k.ts < a.alert_ts
+  AND list_contains(a.evidence, CASE WHEN contains(k.service, '/') THEN k.service ELSE k.proto || '/' || k.service END)
+GROUP BY ALL
+UNION ALL
+SELECT 3, a.src, a.dst, NULL, a.signature_id, a.alert_ts, k.ts, k.line, count(*)
+FROM ({SIGNATURE_ALERTS}) a JOIN ported k ON k.src = a.src AND k.dst = a.dst
+  AND k.ts >= a.first_ts AND k.ts < a.alert_ts AND list_contains(a.evidence, k.port)
+GROUP BY ALL"""
+
+SIGNATURE_HIT_REPORT = f"""
+SELECT window_end, src, dst, 'Hacking3 : ' || {_SIG_NAME} || chr(9) || 'proto : '
+       || regexp_extract(row, ',([^,]*)\\)$', 1) || chr(9) || 'src/dst : ' || src || '/' || dst AS report
+FROM (SELECT *, signature_id AS sid FROM ({SIGNATURE_HIT_LOG}))"""
+
+PARSE_ERROR_RATES = _with(LOGS_CTE) + """
+SELECT device_id, CAST(coalesce(ts, recv_ts AT TIME ZONE 'UTC') AS DATE) AS day, count(*) AS lines,
+""" + ", ".join(f"count(*) FILTER (WHERE parse_error = '{e}') / count(*) AS {e}"
+                for e in ("empty", "bad_time", "no_src", "no_dst", "bad_log_id")) + """
+FROM logs GROUP BY ALL"""
+
+UNCATALOGUED_VALUES = _with(LOGS_CTE) + f"""
+, v_ AS (
+  SELECT CAST(ts AS DATE) AS day, unnest([
+    {{'f': 'type', 'v': type}}, {{'f': 'subtype', 'v': subtype}}, {{'f': 'status', 'v': status}},
+    {{'f': 'service', 'v': service}}, {{'f': 'proto', 'v': proto}}, {{'f': 'pri', 'v': pri}},
+    {{'f': 'log_id', 'v': CASE WHEN regexp_full_match(log_id, '[0-9]+')
+                          THEN CAST(CAST(right(log_id, 2) AS INTEGER) AS VARCHAR) END}}]) AS x
+  FROM logs WHERE ts >= TIMESTAMP '2026-03-01' AND ts < TIMESTAMP '2026-03-31'
+), n_ AS (
+  SELECT day, x.f AS field, x.v AS value, count(*) AS n FROM v_ WHERE x.v IS NOT NULL
+    AND (x.f || ' ' || x.v) NOT IN ({", ".join(f"'{f} {v}'" for f, vs in catalogs.CATEGORIES for v in vs)})
+  GROUP BY ALL
+)
+SELECT d.day, c.field, c.value, coalesce(n_.n, 0) AS n
+FROM (SELECT DISTINCT field, value FROM n_) c
+CROSS JOIN (SELECT CAST(unnest(range(DATE '2026-03-01', DATE '2026-03-31', INTERVAL 1 DAY)) AS DATE) AS day) d
+LEFT JOIN n_ USING (day, field, value)"""
+
+ALERT_STORM = """
+SELECT hour, pattern, sum(n)::BIGINT AS raised, count(*) AS sources, arg_min(src, (-n, src)) AS top_src,
+       max(n) / sum(n) AS top_share
+FROM (SELECT date_trunc('hour', raised_ts) AS hour, pattern, src, count(*) AS n FROM alert_events GROUP BY ALL)
+GROUP BY hour, pattern"""
+
+NOTIFICATION_AUDIT = f"""
+WITH want_ AS (
+  SELECT event_id, {_NORM.format(c="recipient")} AS recipient FROM ({ALERT_NOTIFICATION})
+  UNION SELECT event_id, recipient FROM ({FORWARD_ALERTS})
+), sent_ AS (
+  SELECT event_id, {_NORM.format(c="recipient")} AS recipient, count(*) AS mails, min(sent_ts) AS first_sent_ts,
+         min(read_ts) AS first_read_ts
+  FROM alert_mail WHERE lower(trim(sender)) = 'alerts@notify.example.net' AND event_id IS NOT NULL GROUP BY ALL
+)
+SELECT event_id, recipient, w.event_id IS NOT NULL AS expected, coalesce(mails, 0) AS mails,
+       first_sent_ts, first_read_ts
+FROM want_ w FULL JOIN sent_ s USING (event_id, recipient)"""
+
 ORACLES: dict[str, str] = {
     "ingest_fw_lines": INGEST,
+    "threshold_backtest_job": THRESHOLD_BACKTEST,
+    "alert_evidence_job": ALERT_EVIDENCE,
+    "signature_hit_report": SIGNATURE_HIT_REPORT,
+    "parse_error_rates": PARSE_ERROR_RATES,
+    "uncatalogued_value_counts": UNCATALOGUED_VALUES,
+    "alert_storm_report": ALERT_STORM,
+    "notification_audit_job": NOTIFICATION_AUDIT,
     "quarantine_bad_lines": QUARANTINE,
     "drop_icmp": DROP_ICMP,
     "dedup_resent_lines": DEDUP,
