@@ -5,14 +5,18 @@ similarity of at least the threshold.  MinHash bands put similar texts into
 common buckets, and the shingles themselves decide.
 
 Texts that share buckets, directly or through others, form a family.  Inside a
-family every text is compared with every other, in blocks, so that a large
-family is spread over many tasks.  A block returns one row for each linked text,
-with the number of its links, and never the pairs themselves.
+family all pairs are candidates, in blocks, so that a large family is spread over
+many tasks.  A pair's MinHash values are compared a few at a time.  Once the
+matches so far make a similarity at the threshold too improbable, the pair is
+dropped; the shingles of the rest are compared exactly.  A block returns one row
+for each linked text, with the number of its links, and never the pairs themselves.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,6 +32,8 @@ THRESHOLD = 0.8
 BANDS, ROWS = 25, 5
 HASHES = BANDS * ROWS
 BLOCK = 512
+# A pair is dropped when its probability of reaching the threshold falls below this.
+TOLERANCE = 1e-6
 
 _rng = np.random.default_rng(20)
 FACTORS = _rng.integers(0, 2 ** 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -77,6 +83,23 @@ def describe_texts(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(describe, "text_key string, bands array<bigint>")
 
 
+@cache
+def least_matches(threshold: float, tolerance: float = TOLERANCE) -> list[int]:
+    """After each band of MinHash values, the matches that a pair needs to stay a candidate.
+
+    With every similarity equally probable beforehand, m matches among n values
+    leave a Beta(m + 1, n - m + 1) distribution.  Its part above the threshold t
+    equals the chance of at most m successes in n + 1 trials that succeed with t.
+    """
+    least = []
+    for n in range(ROWS, HASHES + 1, ROWS):
+        above, m = 0.0, 0
+        while (above := above + math.comb(n + 1, m) * threshold ** m * (1 - threshold) ** (n + 1 - m)) < tolerance:
+            m += 1
+        least.append(m)
+    return least
+
+
 def links_among(texts: list[str], sides: np.ndarray, crossing: bool, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """For each text, one text of its linked group and the number of its links.
 
@@ -86,22 +109,28 @@ def links_among(texts: list[str], sides: np.ndarray, crossing: bool, threshold:
     # Sorted by size, the texts that can be similar to one follow it directly.
     order = np.argsort([len(k) for k in keys], kind="stable")
     sizes, sides = np.array([len(keys[k]) for k in order]), sides[order]
+    signatures = np.stack([min_hashes(keys[k]) for k in order])
     _, numbers = np.unique(np.concatenate([keys[k] for k in order]), return_inverse=True)
     ends = np.cumsum(sizes)
     starts, stops = ends - sizes, np.searchsorted(sizes, sizes / threshold + 1e-6, "right")
     held = np.zeros(len(numbers), np.uint8)
     labels, counts = np.arange(len(texts)), np.zeros(len(texts), np.int64)
     for i, stop in enumerate(stops):
-        if stop == i + 1:
-            continue
-        own = numbers[starts[i]:ends[i]]
-        held[own] = 1
-        both = np.add.reduceat(held[numbers[ends[i]:ends[stop - 1]]], starts[i + 1:stop] - ends[i], dtype=np.int64)
-        held[own] = 0
-        linked = both / (sizes[i] + sizes[i + 1:stop] - both) >= threshold
+        near = np.arange(i + 1, stop)
         if crossing:
-            linked &= sides[i + 1:stop] != sides[i]
-        near = np.flatnonzero(linked) + i + 1
+            near = near[sides[near] != sides[i]]
+        matches = np.zeros(len(near), np.int64)
+        for at, least in zip(range(0, HASHES, ROWS), least_matches(threshold)):
+            matches += (signatures[near, at:at + ROWS] == signatures[i, at:at + ROWS]).sum(1)
+            near, matches = near[matches >= least], matches[matches >= least]
+        if not len(near):
+            continue
+        firsts = np.cumsum(sizes[near]) - sizes[near]
+        held[numbers[starts[i]:ends[i]]] = 1
+        both = np.add.reduceat(
+            held[numbers[np.repeat(starts[near] - firsts, sizes[near]) + np.arange(sizes[near].sum())]], firsts, dtype=np.int64)
+        held[numbers[starts[i]:ends[i]]] = 0
+        near = near[both / (sizes[i] + sizes[near] - both) >= threshold]
         if len(near):
             counts[i] += len(near)
             counts[near] += 1
@@ -113,22 +142,31 @@ def links_among(texts: list[str], sides: np.ndarray, crossing: bool, threshold:
 
 
 def merge_groups(links: DataFrame) -> DataFrame:
-    """``(id, root)`` for every id in ``links(a, b)``: the root is the smallest id connected with it.
+    """``(id, root)`` for every id in ``links(a, b)``; connected ids have the same root, one of them.
 
-    Labels spread to neighbours and then jump to their label's label, so the
-    number of steps grows with the logarithm of a group's width.
+    Every id joins the neighbour (or itself) that a hash ranks first, and links
+    are then drawn between those.  Each round ranks anew, so that the graph
+    shrinks by a constant share whatever its shape.
     """
     edges = store(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "edges")
-    labels = store(edges.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("root")), "labels")
-    while True:
-        near = (edges.join(labels.select(F.col("id").alias("b"), "root"), "b").groupBy(F.col("a").alias("id"))
-                .agg(F.min("root").alias("near")))
-        closer = labels.join(near, "id").select("id", F.col("root").alias("old"), F.least("root", "near").alias("root"))
-        jump = labels.select(F.col("id").alias("root"), F.col("root").alias("next"))
-        moved = store(closer.join(jump, "root").select("id", "old", F.least("root", "next").alias("root")), "labels")
-        labels = moved.select("id", "root")
-        if moved.where(F.col("old") != F.col("root")).isEmpty():
-            return labels
+    rounds = []
+    while not edges.isEmpty():
+        rank, own = (F.xxhash64(F.lit(len(rounds)), c) for c in ("b", "a"))
+        nearest = edges.groupBy("a").agg(F.min(F.struct(rank.alias("rank"), "b")).alias("first"))
+        chosen = store(nearest.select(F.col("a").alias("id"), F.when(own < F.col("first.rank"), F.col("a")).otherwise(
+            F.col("first.b")).alias("root")), "roots")
+        rounds.append(chosen)
+        drawn = (edges.join(chosen.select(F.col("id").alias("a"), F.col("root").alias("x")), "a")
+                 .join(chosen.select(F.col("id").alias("b"), F.col("root").alias("y")), "b").where("x != y"))
+        edges = store(drawn.select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "edges")
+    if not rounds:
+        return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
+    roots = rounds.pop()
+    while rounds:
+        # Ids that had no link left keep their root.
+        later = roots.select(F.col("id").alias("root"), F.col("root").alias("last"))
+        roots = rounds.pop().join(later, "root", "left").select("id", F.coalesce("last", "root").alias("root"))
+    return store(roots, "groups")
 
 
 def find_families(texts: DataFrame) -> DataFrame:
