@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,11 +34,33 @@ from firesieve.sources.tables import read_table
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Pairs with at least this share of all links are sent to every task; there are at most a million of them.
 COMMON_SHARE = 2 ** -20
-CACHED_WINDOWS = 200_000
+# Words and windows that a task remembers.
+CACHED = 200_000
+# A space after a letter or visible sign; one that ends a text stays with its word.
+WORD_ENDS = re.compile(r"(?<=[\w!-~])(?= .)", re.DOTALL)
 
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, counts array<int>"
 
 
+class Runs:
+    """Runs of numbers that are appended once and then read by their places."""
+
+    def __init__(self):
+        self.values, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def append(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        self.ends = np.concatenate([self.ends, len(self.values) + np.cumsum(sizes)])
+        self.values = np.concatenate([self.values, values])
+
+    def sizes(self, places: np.ndarray) -> np.ndarray:
+        return self.ends[places + 1] - self.ends[places]
+
+    def read(self, places: np.ndarray) -> np.ndarray:
+        """The runs at these places, one after another."""
+        sizes = self.sizes(places)
+        return self.values[np.repeat(self.ends[places] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+
 class Vocabularies:
     """The two tokenizers with the bytes of each of their tokens."""
 
@@ -55,13 +79,41 @@ class Vocabularies:
         self.b = [bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
                   for i, piece in enumerate(map(self.pieces.id_to_piece, range(len(self.pieces))))]
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Both tokenizers' ids of each text behind a space; none if one of them doesn't keep the text's bytes."""
-        spaced = [" " + text for text in texts]
-        a_ids = [found.ids for found in self.byte_level.encode_batch(spaced, add_special_tokens=False)]
-        b_ids = self.pieces.encode(texts, num_threads=1)
-        return [(a, b) if text != " " and b"".join(map(self.a.__getitem__, a)) == text.encode()
-                == b"".join(map(self.b.__getitem__, b)) else ([], []) for text, a, b in zip(spaced, a_ids, b_ids)]
+        self.clear()
+
+    def clear(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.kept = (Runs(), Runs()), np.zeros(0, bool)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, each with its space before it, and note whether both tokenizers keep its bytes."""
+        a = [found.ids for found in self.byte_level.encode_batch(words, add_special_tokens=False)]
+        b = self.pieces.encode([word[1:] for word in words], num_threads=1)
+        for runs, found in zip(self.ids, (a, b)):
+            runs.append(np.fromiter(chain.from_iterable(found), np.int64), np.fromiter(map(len, found), np.int64))
+        kept = [b"".join(map(self.a.__getitem__, i)) == word.encode() == b"".join(map(self.b.__getitem__, j))
+                for word, i, j in zip(words, a, b)]
+        self.known.update(zip(words, range(len(self.kept), len(self.kept) + len(words))))
+        self.kept = np.concatenate([self.kept, kept])
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each tokenizer, the ids of all texts, each behind a space, and their number in each text.
+
+        A text whose bytes one of them doesn't keep has none.  Neither tokenizer
+        looks past the end of a word that a space follows, so a word's ids are
+        kept for its next occurrence.
+        """
+        words = [WORD_ENDS.split(" " + text) if text else [] for text in texts]
+        if len(self.known) > CACHED:
+            self.clear()
+        if fresh := list(set().union(*words) - self.known.keys()):
+            self.learn(fresh)
+        text = np.repeat(np.arange(len(texts)), list(map(len, words)))
+        places = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, len(text))
+        changed = np.bincount(text[~self.kept[places]], minlength=len(texts)) > 0
+        text, places = text[~changed[text]], places[~changed[text]]
+        return [(runs.read(places), np.bincount(text, runs.sizes(places), len(texts)).astype(np.int64))
+                for runs in self.ids]
 
 
 class Windows:
@@ -71,68 +123,63 @@ class Windows:
         self.a, self.b = np.array(list(map(len, a))), np.array(list(map(len, b)))
         self.a_spaced = np.array([t.startswith(b" ") for t in a])
         self.b_spaced = np.array([t.startswith(b" ") for t in b])
+        ids = range(max(len(a), len(b)))
+        self.written = np.array([f"{i}{sign}" for sign in ",|;" for i in ids], object).reshape(3, -1)
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[tuple, int] = {}
+        # A window is a pair of id sequences, packed with four bytes for each id.
+        self.known: dict[tuple[bytes, bytes], int] = {}
         self.groups: list[str] = []
-        self.group_counts: list[int] = []
-        self.links: list[list[int]] = []
-
-    def align(self, a: tuple[int, ...], b: tuple[int, ...]) -> int:
-        """The place of the window's alignment: its groups as text, their number, and its linked pairs."""
-        groups, links, i, j = [], [], 0, 0
-        a_end, b_end, first_a, first_b = int(self.a[a[0]]), int(self.b[b[0]]), 0, 0
-        while True:
-            links.append(a[i] << 32 | b[j])
-            a_done, b_done = a_end <= b_end, b_end <= a_end
-            if a_done and b_done:
-                groups.append(",".join(map(str, a[first_a:i + 1])) + "|" + ",".join(map(str, b[first_b:j + 1])))
-                first_a, first_b = i + 1, j + 1
-                if first_a == len(a):
-                    break
-            if a_done:
-                i += 1
-                a_end += int(self.a[a[i]])
-            if b_done:
-                j += 1
-                b_end += int(self.b[b[j]])
-        self.groups.append(";".join(groups))
-        self.group_counts.append(len(groups))
-        self.links.append(links)
-        self.known[a, b] = len(self.links) - 1
-        return len(self.links) - 1
-
-    def of_texts(self, encoded: list[tuple[list[int], list[int]]]) -> Iterator[list[int]]:
+        self.group_counts, self.links = np.zeros(0, np.int64), Runs()
+
+    def align(self, windows: list[tuple[bytes, bytes]]) -> None:
+        """Work out new windows side by side, as one long line of bytes that both tokenizers cut."""
+        a, b = (np.frombuffer(b"".join(ids), np.uint32).astype(np.int64) for ids in zip(*windows))
+        a_ends, b_ends = np.cumsum(self.a[a]), np.cumsum(self.b[b])
+        a_last, b_last = (np.cumsum([len(w[side]) // 4 for w in windows]) for side in (0, 1))
+        window_ends = a_ends[a_last - 1]
+        # Between two neighbouring cuts lies one token of each side: a link.
+        cuts, shared = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends, assume_unique=True)
+        links = a[np.searchsorted(a_ends, cuts)] << 32 | b[np.searchsorted(b_ends, cuts)]
+        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
+        written = np.concatenate([self.written[(shared[a_group] == a_ends) * 1, a],
+                                  self.written[(shared[b_group] == b_ends) * 2, b]])
+        signs = written[np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")].tolist()
+        ends = (a_last + b_last).tolist()
+        self.known.update(zip(windows, range(len(self.groups), len(self.groups) + len(windows))))
+        self.groups += ["".join(signs[start:end]) for start, end in zip([0] + ends, ends)]
+        counts = np.diff(np.searchsorted(shared, window_ends, "right"), prepend=0)
+        self.group_counts = np.concatenate([self.group_counts, counts])
+        self.links.append(links, np.diff(np.searchsorted(cuts, window_ends, "right"), prepend=0))
+
+    def of_texts(self, a_ids: np.ndarray, b_ids: np.ndarray, a_counts: np.ndarray) -> list[np.ndarray]:
         """The windows of each text, as places."""
-        a, b = [i for ids, _ in encoded for i in ids], [i for _, ids in encoded for i in ids]
-        a_ids, b_ids = np.array(a, np.int64), np.array(b, np.int64)
         a_starts, b_starts = np.cumsum(self.a[a_ids]) - self.a[a_ids], np.cumsum(self.b[b_ids]) - self.b[b_ids]
         # Every text starts with a space in both, so windows end with their text.
         a_marks, b_marks = np.flatnonzero(self.a_spaced[a_ids]), np.flatnonzero(self.b_spaced[b_ids])
         _, a_at, b_at = np.intersect1d(a_starts[a_marks], b_starts[b_marks], assume_unique=True, return_indices=True)
-        a_cuts, b_cuts = a_marks[a_at].tolist(), b_marks[b_at].tolist()
-        places = []
-        for a0, a1, b0, b1 in zip(a_cuts, a_cuts[1:] + [len(a)], b_cuts, b_cuts[1:] + [len(b)]):
-            window = tuple(a[a0:a1]), tuple(b[b0:b1])
-            place = self.known.get(window)
-            places.append(self.align(*window) if place is None else place)
-        ends = np.searchsorted(a_cuts, np.cumsum([len(ids) for ids, _ in encoded])).tolist()
-        for start, end in zip([0] + ends, ends):
-            yield places[start:end]
+        a_cuts, a, b = a_marks[a_at], a_ids.astype(np.uint32).tobytes(), b_ids.astype(np.uint32).tobytes()
+        a_from, b_from = (4 * a_cuts).tolist(), (4 * b_marks[b_at]).tolist()
+        windows = [(a[a0:a1], b[b0:b1]) for a0, a1, b0, b1 in zip(
+            a_from, a_from[1:] + [len(a)], b_from, b_from[1:] + [len(b)])]
+        if fresh := list(set(windows) - self.known.keys()):
+            self.align(fresh)
+        places = np.fromiter(map(self.known.__getitem__, windows), np.int64, len(windows))
+        return np.split(places, np.searchsorted(a_cuts, np.cumsum(a_counts)))[:-1]
 
 
 def align_texts(texts: list[str], vocabularies: Vocabularies, windows: Windows) -> Iterator[tuple]:
     """One row of ``ALIGNED`` for each text."""
     for part in slices(texts):
-        if len(windows.known) > CACHED_WINDOWS:
+        if len(windows.known) > CACHED:
             windows.clear()
-        encoded = vocabularies.encode(part)
-        for (a, b), places in zip(encoded, windows.of_texts(encoded)):
-            links = [link for place in places for link in windows.links[place]]
-            pairs, counts = np.unique(np.array(links, np.int64), return_counts=True)
-            yield (len(a), len(b), sum(map(windows.group_counts.__getitem__, places)), len(links),
-                   ";".join(map(windows.groups.__getitem__, places)), pairs, counts.astype(np.int32))
+        (a_ids, a_counts), (b_ids, b_counts) = vocabularies.encode(part)
+        for n_a, n_b, places in zip(a_counts.tolist(), b_counts.tolist(), windows.of_texts(a_ids, b_ids, a_counts)):
+            links = windows.links.read(places)
+            pairs, counts = np.unique(links, return_counts=True)
+            yield (n_a, n_b, int(windows.group_counts[places].sum()), len(links),
+                   "".join(map(windows.groups.__getitem__, places.tolist()))[:-1], pairs, counts.astype(np.int32))
 
 
 def aligned(docs: DataFrame, byte_path: str, piece_path: str, digest_groups: bool = False) -> DataFrame:
