@@ -34,7 +34,7 @@ NAMED_FIELDS = (
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def trimmed(line: Column) -> Column:
@@ -81,8 +81,9 @@ def log_id_class(log_id: Column) -> Column:
 
 
 def positional_field(line: Column, n: int) -> Column:
-    """Text after the ``n``-th ``=`` up to the next space; null if too few ``=``."""
-    return F.substring_index(F.get(F.split(line, "="), F.lit(n)), " ", 1)
+    """Text after the ``n``-th ``=`` up to the next space or the end; null if too few ``=``."""
+    after = F.array_join(F.slice(F.split(line, "="), n + 1, 1 << 20), "=")
+    return F.when(F.size(F.split(line, "=")) > n, F.substring_index(after, " ", 1))
 
 
 def service_label(service: Column, proto: Column) -> Column:

@@ -173,7 +173,7 @@ def decoded_fields(row: Column) -> list[Column]:
     """``decoded`` flag, ``src``, ``key2`` and ``evidence_text`` of a dumped
     ``(a/b,v)`` text row (null fields when it does not have that shape)."""
     text = F.btrim(row, F.lit(_SPACE))
-    pattern = r"^\(([^/]*)/([^,]*),(.*)\)$"
+    pattern = r"(?s)^\(([^/]*)/([^,]*),(.*)\)\z"
     ok = F.coalesce(text.rlike(pattern), F.lit(False))
     return [ok.alias("decoded"),
             F.when(ok, F.regexp_extract(text, pattern, 1)).alias("src"),

@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from firesieve.operators import counters
+from firesieve.functions import fields
+from firesieve.operators import alerts, counters
 from firesieve.sources import log_files
 from firesieve.streaming import state_dump
 from tests.test_cases import at, line
@@ -78,3 +79,13 @@ def test_counts_for_a_callers_table_cover_every_interval(spark):
     totals = {(r["field"], r["value"]): tuple(r)[2:] for r in found.groupBy("field", "value").agg(
         F.count("*"), F.sum("n"), F.count_distinct("window_start")).collect()}
     assert totals == {("type", "utm"): (2500, 7, 2500), ("pri", "alert"): (2500, 0, 2500)}
+
+
+def test_values_are_read_to_their_end(spark):
+    row = spark.range(1).select(
+        fields.positional_field(F.lit("a=1 b=x=y c=2"), 2).alias("inner"),
+        fields.positional_field(F.lit("a=1 b=x=y"), 3).alias("last"),
+        fields.positional_field(F.lit("a=1"), 2).alias("missing"),
+        fields.digits_to(F.lit("21\r"), "int").alias("digits"),
+        *alerts.decoded_fields(F.lit("(a/b,one\ntwo)"))).first()
+    assert tuple(row) == ("x=y", "y", None, None, True, "a", "b", "one\ntwo")
