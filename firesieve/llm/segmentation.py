@@ -5,9 +5,9 @@ score up to every position; a backward A* search then takes these scores as its
 heuristic.  They are exact, so the search completes segmentations in order of
 score and never follows a worse one first.
 
-No piece crosses a space or a line end, so the lattice falls into words.  Words
-recur, which lets a task keep their best segmentation and the loss of their
-second best; the N best segmentations of a text differ from its best only in
+A word's pieces hold one space at most, at its start, and runs of spaces have
+pieces of their own, so the lattice falls into words.  Words recur, which lets a
+task keep their best segmentation and the loss of their second best; the N best segmentations of a text differ from its best only in
 the N - 1 words that lose least, and only those are searched.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 import math
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
@@ -38,7 +39,10 @@ BYTE_SCORE = -14.0
 SCORE_UNITS = 2 ** 32
 CACHED_WORDS = 400_000
 LONGEST_BATCHED = 40
+FEWEST_BATCHED = 30
 BATCH_CHARS = 1_000_000
+# Marked spaces in a row, without the one that the next word starts with.
+SPACE_RUN = re.compile(f"{SPACE}(?: {SPACE})+(?= {SPACE}|\n|$)")
 
 ENCODED = ("ids array<int>, score double, "
            "alternatives array<struct<score:double,changes:array<struct<at:int,length:int,ids:array<int>>>>>, "
@@ -69,10 +73,10 @@ def load_pieces(path: str | None = None) -> PieceModel:
     byte_ids = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     special = {i for i in range(size) if processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i)}
     raw = {i: processor.get_score(i) for i in range(size) if i not in special}
-    lone = processor.piece_to_id(SPACE)
     lowest = min(s for s in raw.values() if s > UNUSED_SCORE)
-    # A lone space sign is always needed, even in models that never merge into it.
-    raw = {i: max(s, lowest - 1) if i == lone else s for i, s in raw.items() if s > UNUSED_SCORE or i == lone}
+    # Space signs, alone and in runs, count as the rarest pieces in models that give them no score.
+    raw = {i: s if names[i].strip(SPACE) else max(s, lowest - 1) for i, s in raw.items()
+           if s > UNUSED_SCORE or not names[i].strip(SPACE)}
     if all(s == int(s) for s in raw.values()):
         total = math.log(sum(1 / (2.7 - s) for s in raw.values()))
         raw = {i: -math.log(2.7 - s) - total for i, s in raw.items()}
@@ -160,7 +164,8 @@ class Segmenter:
             by_length.setdefault(len(word), []).append(word)
         parts = [self.words]
         for n, group in by_length.items():
-            known, alone = ([], group) if n > LONGEST_BATCHED else self.learn_many(n, group, parts)
+            together = n <= LONGEST_BATCHED and len(group) >= FEWEST_BATCHED
+            known, alone = self.learn_many(n, group, parts) if together else ([], group)
             parts += [self.learn(word) for word in alone]
             for word in chain(known, alone):
                 self.places[word] = len(self.places)
@@ -309,10 +314,13 @@ class Segmenter:
 
 
 def split_words(text: str) -> list[str]:
-    """Cut a text where no piece can cross: before each space sign, and around line ends."""
+    """Cut a text before the space sign of each word, before the other space signs of a run, and around line ends."""
     if not text:
         return []
-    marked = SPACE + text.replace(SPACE, LITERAL_SPACE).replace(" ", " " + SPACE).replace("\n", " \n ")
+    marked = SPACE + text.replace(SPACE, LITERAL_SPACE).replace(" ", " " + SPACE)
+    if f"{SPACE} {SPACE}" in marked:
+        marked = SPACE_RUN.sub(lambda run: run[0].replace(" ", ""), marked)
+    marked = marked.replace("\n", " \n ")
     return [w for w in marked.split(" ") if w]
 
 
