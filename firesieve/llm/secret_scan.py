@@ -27,6 +27,7 @@ ASSIGN = re.compile(
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
+WORD = re.compile(r"[A-Za-z0-9]+")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
 MIN_RANDOM_LENGTH = 20
@@ -64,6 +65,35 @@ class MarkovRatio:
         codes = np.frombuffer(token.encode("ascii"), np.uint8)
         return float(self.table[codes[:-1], codes[1:]].sum())
 
+    def random_parts(self, token: str, least: float) -> list[tuple[int, int]]:
+        """Where ``token`` looks random: all of it, or the stretches that score more than ``least`` by themselves.
+
+        A stretch reaches to the nearest signs that are no letters or digits, so a
+        key in a path is found without the path.
+        """
+        codes = np.frombuffer(token.encode("ascii"), np.uint8)
+        sums = np.concatenate([[0], np.cumsum(self.table[codes[:-1], codes[1:]], dtype=np.float64)])
+        if sums[-1] > least:
+            return [(0, len(token))]
+        gain = sums - np.minimum.accumulate(sums)
+        if gain.max() <= least:
+            return []
+        starts = np.flatnonzero(gain == 0)
+        ends, parts = [*starts[1:], len(gain)], []
+        for k in np.flatnonzero(np.maximum.reduceat(gain, starts) > least):
+            start, end = int(starts[k]), int(starts[k] + gain[starts[k]:ends[k]].argmax()) + 1
+            while start > 0 and token[start - 1].isalnum():
+                start -= 1
+            while end < len(token) and token[end].isalnum():
+                end += 1
+            # Ordinary words at the ends of the stretch are not part of the key.
+            random_words = [m for m in WORD.finditer(token, start, end) if self.score(m[0]) > 0]
+            if random_words:
+                start, end = random_words[0].start(), random_words[-1].end()
+            if end - start >= MIN_RANDOM_LENGTH and (not parts or start >= parts[-1][1]):
+                parts.append((start, end))
+        return parts
+
 
 def random_samples(per_alphabet: int = 1500, seed: int = 7) -> list[str]:
     """Strings labelled random: drawn from the alphabets that keys and digests use."""
@@ -139,10 +169,13 @@ def find_secrets(text: str | None, ratio: MarkovRatio) -> list[tuple[int, str, i
     for m in TOKEN.finditer(text):
         found = [(m.start() + h.start(), 2, m.start() + h.end()) for h in HEX.finditer(m[0])]
         spans += found
-        if len(m[0]) >= MIN_RANDOM_LENGTH and not found and ratio.score(m[0]) > least:
+        if len(m[0]) < MIN_RANDOM_LENGTH or found:
+            continue
+        for start, end in ratio.random_parts(m[0], least):
+            start, end = m.start() + start, m.start() + end
             base = base if base is not None else [(s, e) for s, k, e in spans if k < 2]
-            if not any(s < m.end() and m.start() < e for s, e in base):
-                spans.append((m.start(), 3, m.end()))
+            if not any(s < end and start < e for s, e in base):
+                spans.append((start, 3, end))
     return [(s, KINDS[k], e) for s, k, e in sorted(spans)]
 
 
