@@ -11,6 +11,7 @@ its own rank inside it.  Everything is a column expression, row by row.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,12 +119,8 @@ FORMS = (
     (r"{0}", 0.6),
 )
 
-# A notice must hold one of these, so other texts skip the rules.
-GATE = ("licen", "copy", "reserved", "domain", "spdx", "cc-by", "cc0", "gpl", "cecill", "confidential", "charge", "bsd",
-        "apache", "creative", "unencumbered", "redistribution", "endorse", "fee", "whatever", "deed", "misrepresented")
-GATE_PATTERN = r"cc +by"
 # Read as spaces, one for one, so that places in the text stay.
-MARKS = "\n\r\t\f\u00a0*#/;%"
+MARKS = "\n\r\t\f\u00a0*#/;%>"
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 GAP = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]++"
@@ -143,44 +140,77 @@ def spaced(pattern: str) -> str:
     return re.sub(r"\[[^]]*\]|\(\?<![^)]*\)| ", widen, pattern)
 
 
-def signature_rules() -> list[tuple[int, float, str, str, str]]:
-    """``(rank, score, label, keyword, pattern)`` of every sentence and of every form of every name, best rank first."""
-    rules = [(rank, score, label, keyword, form.format(name))
-             for rank, (form, score) in enumerate(FORMS) for label, keyword, name in LICENSES]
-    rules += [(0, SENTENCE_SCORE, *sentence) for sentence in SENTENCES]
-    return [(*rule, rf"(?<![a-z0-9]){spaced(pattern)}(?![a-z0-9])") for *rule, pattern in sorted(rules, key=lambda r: r[0])]
+def signature_rules() -> list[tuple[str, str, str, list[tuple[int, float, str]]]]:
+    """``(keyword, label, bare pattern, forms)`` of every name and sentence; a form is its rank, best first, score and pattern."""
+    def whole(pattern: str) -> str:
+        return rf"(?<![a-z0-9]){spaced(pattern)}(?![a-z0-9])"
+
+    names = [(keyword, label, whole(name), [(rank, score, whole(form.format(name))) for rank, (form, score) in enumerate(FORMS)])
+             for label, keyword, name in LICENSES]
+    return names + [(keyword, label, whole(sentence), [(0, SENTENCE_SCORE, whole(sentence))])
+                    for label, keyword, sentence in SENTENCES]
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` reads it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array combined with all before it, in as many passes as its size has binary digits."""
+    def combined(v: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(v) - 1)).cast("int"))
+        return F.when(F.size(v) < 2, v).otherwise(F.aggregate(steps, v, lambda done, k: bound(
+            F.pow(F.lit(2), k).cast("int"), lambda back: F.transform(done, lambda x, i: F.when(
+                i >= back, combine(F.get(done, i - back), x)).otherwise(x)))))
+
+    return bound(values, combined)
 
 
 def detections(low: Column) -> Column:
     """All rule matches in a lower-cased text as structs ``(start, end, rank, score, label)``."""
-    rules = F.array(*[F.struct(F.lit(rank).alias("rank"), F.lit(score).alias("score"), F.lit(label).alias("label"),
-                               F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"))
-                      for rank, score, label, keyword, pattern in signature_rules()])
+    rules = F.array(*[F.struct(
+        F.lit(keyword).alias("keyword"), F.lit(label).alias("label"), F.lit(bare).alias("bare"),
+        F.array(*[F.struct(F.lit(rank).alias("rank"), F.lit(score).alias("score"), F.lit(pattern).alias("pattern"))
+                  for rank, score, pattern in forms]).alias("forms")) for keyword, label, bare, forms in signature_rules()])
 
-    def spans(rule: Column) -> Column:
-        found = F.regexp_extract_all(low, rule["pattern"], F.lit(0))
-        # The text between matches, with the match after it, gives each start.
-        between = F.split(low, rule["pattern"], -1)
-        ends = F.transform(found, lambda m, i: F.aggregate(
-            F.slice(F.zip_with(between, found, lambda b, f: F.length(b) + F.coalesce(F.length(f), F.lit(0))),
-                    F.lit(1), i + 1), F.lit(0), lambda a, n: a + n))
-        return F.zip_with(ends, found, lambda e, m: F.struct(
-            (e - F.length(m)).alias("start"), e.alias("end"), rule["rank"].alias("rank"),
-            rule["score"].alias("score"), rule["label"].alias("label")))
+    def spans(label: Column, form: Column) -> Column:
+        # The lengths of the text between matches and of the matches give their places.
+        lengths = F.zip_with(
+            F.split(low, form["pattern"], -1), F.regexp_extract_all(low, form["pattern"], F.lit(0)),
+            lambda b, m: F.struct((F.length(b) + F.coalesce(F.length(m), F.lit(0))).alias("end"), F.length(m).alias("length")))
+        places = running(lengths, lambda x, y: F.struct((x["end"] + y["end"]).alias("end"), y["length"].alias("length")))
+        return F.transform(F.filter(places, lambda p: p["length"].isNotNull()), lambda p: F.struct(
+            (p["end"] - p["length"]).alias("start"), p["end"].alias("end"), form["rank"].alias("rank"),
+            form["score"].alias("score"), label.alias("label")))
 
-    held = F.filter(rules, lambda r: F.contains(low, r["keyword"]))
-    return F.flatten(F.transform(held, spans))
+    # Every form holds the bare name, so most texts are searched for few forms.
+    held = F.filter(F.filter(rules, lambda r: F.contains(low, r["keyword"])), lambda r: F.regexp_like(low, r["bare"]))
+    return F.flatten(F.flatten(F.transform(held, lambda r: F.transform(r["forms"], lambda f: spans(r["label"], f)))))
 
 
 def unsuppressed(spans: Column) -> Column:
-    """Drop each span that overlaps a better-ranked one, or lies inside a longer one of its own rank."""
+    """Drop each span that overlaps a better-ranked one, or lies inside a longer one of its own rank.
+
+    Sorted by start, the spans fall into runs that don't touch each other; only those of one run are compared.
+    """
     def beaten(s: Column, t: Column) -> Column:
         overlap = (t["start"] < s["end"]) & (s["start"] < t["end"])
         inside = (t["start"] <= s["start"]) & (s["end"] <= t["end"]) & (
             t["end"] - t["start"] > s["end"] - s["start"])
         return overlap & ((t["rank"] < s["rank"]) | ((t["rank"] == s["rank"]) & inside))
 
-    return F.filter(spans, lambda s: ~F.exists(spans, lambda t: beaten(s, t)))
+    def runs(ordered: Column) -> Column:
+        def firsts(reach: Column) -> Column:
+            return F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), lambda i: (i == 0) | (
+                F.get(ordered, i)["start"] >= F.get(reach, i - 1)))
+
+        first = bound(running(F.transform(ordered, lambda s: s["end"]), F.greatest), firsts)
+        return bound(first, lambda at: F.transform(at, lambda i, k: F.slice(
+            ordered, i + 1, F.coalesce(F.get(at, k + 1), F.size(ordered)) - i)))
+
+    return F.flatten(F.transform(bound(F.array_sort(spans), runs), lambda run: F.filter(
+        run, lambda s: ~F.exists(run, lambda t: beaten(s, t)))))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -190,12 +220,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     other columns of ``docs`` are ignored.
     """
     low = F.translate(F.lower("text"), MARKS, " " * len(MARKS))
-    gate = F.col("low").rlike(GATE_PATTERN)
-    for word in GATE:
-        gate = gate | F.contains(F.col("low"), F.lit(word))
-    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("low", low)
-    none = F.expr("cast(array() as array<struct<start:int,end:int,rank:int,score:double,label:string>>)")
-    found = found.select("doc_id", "text", F.when(gate, detections(F.col("low"))).otherwise(none).alias("spans"))
+    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(low, F.lit("")).alias("low"))
+    found = found.select("doc_id", "text", detections(F.col("low")).alias("spans"))
     return found.select("doc_id", "text", F.when(F.size("spans") > 1, unsuppressed(F.col("spans")))
                         .otherwise(F.col("spans")).alias("notices"))
 
