@@ -1,15 +1,19 @@
 """Personal data replaced by keyed surrogates of the same kind.
 
 E-mail addresses, phone, card and IBAN numbers, IPv4 addresses, and names after
-a form of address are found by patterns.  Each distinct entity gets one
-surrogate for the whole corpus, derived from a secret key: a person named twice
+a form of address are found by patterns.  A name found in a text is also replaced
+where the same text has it without a form of address.  Each distinct entity gets
+one surrogate for the whole corpus, derived from a secret key: a person named twice
 stays one person, two persons stay two.  Surrogates keep the entity's format,
 letter case, script and, for names, the gender that the forms of address show.
+An initial becomes another initial; with so few letters, two can become the same.
 All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +23,8 @@ from firesieve.sources.tables import read_table
 MALE = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Signor", "Господин")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Signora", "Госпожа")
 NEUTRAL = ("Dr", "Prof")
-ADDRESS = "|".join((*MALE, *FEMALE, *NEUTRAL))
+# In lower case, "miss" is a verb.
+ADDRESS = "|".join((*MALE, *FEMALE, *NEUTRAL)).replace("Miss", "(?-i:M(?:iss|ISS))")
 
 EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[A-Za-z0-9](?:[A-Za-z0-9-]*+\.)+[A-Za-z]{2,}"
 IBAN = r"(?<![\p{L}0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}0-9])"
@@ -27,12 +32,17 @@ IPV4 = r"(?<![\p{L}0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5
 CARD = r"(?<![\p{L}0-9])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}0-9])"
 PHONE = (r"(?<![\p{L}0-9+])\+[0-9](?:[ ().-]{0,2}[0-9]){7,14}(?![\p{L}0-9])"
          r"|(?<![\p{L}0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\p{L}0-9])")
-# A name word follows a form of address, or the name word after one.
-NAME = (rf"(?=\p{{Lu}})(?:(?<=(?<!\p{{L}})(?i:{ADDRESS})\.? )|(?<=(?<!\p{{L}})(?i:{ADDRESS})\.? \p{{Lu}}[\p{{L}}'-]{{1,20}} ))"
-        r"\p{Lu}[\p{L}'-]+")
-ENTITY = "|".join((EMAIL, IBAN, IPV4, PHONE, CARD, NAME))
-# Texts without this hold no entity: a digit, an at sign, or a form of address before a capital.
-HINT = rf"[0-9@]|(?=[DFHMPSdfhmpsГг])(?<!\p{{L}})(?i:{ADDRESS})\.? \p{{Lu}}"
+ENTITY = "|".join((EMAIL, IBAN, IPV4, PHONE, CARD))
+
+NAME_WORD = r"\p{Lu}(?:\p{L}|['’](?!s(?!\p{L}))\p{L})+"
+PARTICLES = r"(?:(?:van|von|de|der|den|del|della|di|da|dos|la|le|al|el|bin|ibn) +){0,2}"
+TITLES = rf"(?<!\p{{L}})(?:(?iu:{ADDRESS})\.?\s+)+"
+# Up to five names or initials after forms of address.
+TITLED = rf"{TITLES}{PARTICLES}(?:{NAME_WORD}|\p{{Lu}}\.)(?:[ -]*{PARTICLES}(?:{NAME_WORD}|\p{{Lu}}\.)){{0,4}}"
+# What can be a name elsewhere in a text: a capitalised word, or an initial before one.
+CAPITALISED = rf"(?<!\p{{L}})(?:{NAME_WORD}|\p{{Lu}}(?=\.(?:[ -]?\p{{Lu}}\.)*[ -]?\p{{Lu}}\p{{L}}))"
+# Texts without this hold no entity: a digit, an at sign, or a form of address.
+HINT = rf"[0-9@]|(?=[DFHMPSdfhmpsГг])(?<!\p{{L}})(?iu:{ADDRESS})\.?\s"
 
 # Syllables of invented names by script, and endings by script and gender.
 SYLLABLES = {
@@ -62,14 +72,17 @@ def canonical(kind: Column, mention: Column) -> Column:
 
 
 def mentions(docs: DataFrame) -> DataFrame:
-    """Distinct ``(text_key, mention, gender)`` of the texts in ``docs(text_key, text)``."""
-    gender = (F.when(F.col("before").rlike(rf"(?<!\p{{L}})(?i:{'|'.join(FEMALE)})\.? $"), "f")
-              .when(F.col("before").rlike(rf"(?<!\p{{L}})(?i:{'|'.join(MALE)})\.? $"), "m"))
-    found = docs.select("text_key", F.explode(F.arrays_zip(
-        F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("mention"),
-        F.transform(F.split("text", ENTITY, -1), lambda t: F.right(t, F.lit(12))).alias("before"))).alias("m"))
-    return (found.select("text_key", "m.*").where(F.col("mention").isNotNull())
-            .select("text_key", "mention", gender.alias("gender")).distinct())
+    """Distinct ``(text_key, mention, gender)`` of the texts in ``docs(text_key, text)``; names word by word."""
+    def titled(forms: tuple[str, ...]) -> Column:
+        return F.regexp_extract("phrase", TITLES, 0).rlike(rf"(?<!\p{{L}})(?iu:{'|'.join(forms)})\.?\s")
+
+    plain = docs.select("text_key", F.explode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("mention"),
+                        F.lit(None).cast("string").alias("gender"))
+    names = docs.select("text_key", F.explode(F.regexp_extract_all("text", F.lit(TITLED), F.lit(0))).alias("phrase"))
+    words = F.regexp_extract_all(F.regexp_replace("phrase", TITLES, ""), F.lit(rf"{NAME_WORD}|\p{{Lu}}"), F.lit(0))
+    return plain.unionByName(names.select(
+        "text_key", F.explode(words).alias("mention"),
+        F.when(titled(FEMALE), "f").when(titled(MALE), "m").alias("gender"))).distinct()
 
 
 def keyed_numbers(key: str, *parts: str) -> Column:
@@ -152,7 +165,8 @@ def rendered(kind: Column, mention: Column, new: Column) -> Column:
         new, F.length(F.regexp_replace(F.substring(mention, F.lit(1), i + 1), " ", "")), F.lit(1)))).otherwise(c)), "")
     cased = F.when(mention.rlike(r"^\P{Ll}{2,}$"), F.upper(new)).when(mention.rlike(r"^\p{Lu}"), F.concat(
         F.upper(F.substring(new, 1, 1)), F.substring(new, F.lit(2), F.length(new)))).otherwise(new)
-    return F.when(kind.isin("phone", "card"), digits).when(kind == "iban", iban).otherwise(cased)
+    return (F.when(kind.isin("phone", "card"), digits).when(kind == "iban", iban)
+            .when(F.length(mention) == 1, F.upper(F.substring(new, 1, 1))).otherwise(cased))
 
 
 def replace_personal_data(docs: DataFrame, key: str, column: str = "replaced") -> DataFrame:
@@ -160,10 +174,11 @@ def replace_personal_data(docs: DataFrame, key: str, column: str = "replaced") -
 
     Null texts stay null and empty ones empty, with 0.  Texts without personal
     data pass by unchanged and are not shuffled.  Repeated texts get the same
-    replacements.  All other columns stay as they are.
+    replacements.  All other columns stay as they are, but for one named like ``column``,
+    which is replaced.  Who knows ``key`` can test guesses at the replaced data, so keep it secret.
     """
-    key_name, map_name = free_name(docs, "text_key"), free_name(docs, "surrogate_of")
-    has = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
+    key_name, map_name, named, parts = (free_name(docs, n) for n in ("text_key", "surrogate_of", "has_names", "text_parts"))
+    has = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(f"{ENTITY}|{TITLED}"), F.lit(False))
     clean = docs.where(~has).withColumn(column, F.lit(0).cast("long"))
     dirty = docs.where(has).withColumn(key_name, F.sha2("text", 256))
     found = store(mentions(dirty.select(F.col(key_name).alias("text_key"), "text")), "mentions")
@@ -173,20 +188,35 @@ def replace_personal_data(docs: DataFrame, key: str, column: str = "replaced") -
     entities = kinds.groupBy("kind", "value").agg(F.coalesce(
         F.when(F.min("gender") == F.max("gender"), F.min("gender")), F.lit("n")).alias("gender"))
     new = assign_surrogates(entities, key).select("kind", "value", "surrogate")
-    pairs = kinds.select("text_key", "mention", "kind", "value").distinct().join(new, ["kind", "value"]).select(
-        "text_key", "mention", rendered(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("new"))
+    # A name can recur in capitals, or in a heading's without.
+    written = F.when(F.col("kind") == "name", F.array("mention", F.upper("mention"), F.initcap("value"))).otherwise(
+        F.array("mention"))
+    pairs = (kinds.select("text_key", "kind", "value", F.explode(written).alias("mention")).distinct()
+             .join(new, ["kind", "value"]).select(
+                 "text_key", "mention", "kind", rendered(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("new")))
     maps = pairs.groupBy(F.col("text_key").alias(key_name)).agg(
-        F.map_from_entries(F.collect_list(F.struct("mention", "new"))).alias(map_name))
+        F.map_from_entries(F.collect_list(F.struct("mention", "new"))).alias(map_name),
+        F.bool_or(F.col("kind") == "name").alias(named))
     joined = dirty.join(maps, key_name)
-    hits = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    text = F.array_join(F.zip_with(
-        F.split("text", ENTITY, -1), F.transform(hits, lambda m: F.element_at(F.col(map_name), m)),
-        lambda plain, new_text: F.concat(plain, F.coalesce(new_text, F.lit("")))), "")
-    changed = joined.withColumn(column, F.size(hits).cast("long")).withColumn("text", text)
+
+    def pieces(pattern: str) -> Column:
+        """The text cut at the pattern's matches: what stands before each, the match, and its surrogate if it has one."""
+        return F.zip_with(F.split("text", pattern, -1), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)),
+                          lambda plain, hit: F.struct(plain.alias("plain"), hit.alias("hit"),
+                                                      F.element_at(F.col(map_name), hit).alias("new")))
+
+    # Only texts with names are searched for them word by word.
+    cut = joined.withColumn(parts, F.when(F.col(named), pieces(f"{ENTITY}|{CAPITALISED}")).otherwise(pieces(ENTITY)))
+    text = F.array_join(F.transform(parts, lambda p: F.concat(p["plain"], F.coalesce(p["new"], p["hit"], F.lit("")))), "")
+    changed = cut.withColumn("text", text).withColumn(
+        column, F.size(F.filter(parts, lambda p: p["new"].isNotNull())).cast("long"))
     return clean.unionByName(changed.select(*clean.columns))
 
 
-def pseudonymize_documents(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
-    """Every document with its personal data replaced, and the number of replacements."""
+def pseudonymize_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced, and the number of replacements.
+
+    Without a ``key``, each call draws a new one, and its surrogates can't be matched with another call's.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, key)
+    return replace_personal_data(docs, key or secrets.token_hex(32))

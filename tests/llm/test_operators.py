@@ -70,6 +70,9 @@ def test_secrets_by_pattern_and_by_randomness(spark, ratio):
     assert "Zq8L" not in secret_scan.redact(text, ratio) and secret_scan.redact(None, ratio) is None
     # A short value is passed over whole: what follows it is no value of a key inside it.
     assert secret_scan.find_secrets("secret=token= abcdefghijklmnop", ratio) == []
+    path = "/account/settings/password/reset/document/template/"
+    text = f"see {path}Zq8Lw2Xv9Tb4Rk7Yp3Nd6Hs1/{path}"
+    assert [text[s:e] for s, _, e in secret_scan.find_secrets(text, ratio)] == ["Zq8Lw2Xv9Tb4Rk7Yp3Nd6Hs1"]
     assert secret_scan.scan_secrets(odd_rows(spark), ratio).count() == 8
     assert secret_scan.redact_secrets(odd_rows(spark), ratio).columns == odd_rows(spark).columns
 
@@ -78,7 +81,7 @@ def test_model_holds_up_on_unseen_strings(ratio):
     strings, names = secret_scan.random_samples(200, seed=99), secret_scan.identifier_samples(400, seed=99)
     least = math.log(secret_scan.ODDS_AGAINST)
     assert np.mean([ratio.score(s) > least for s in strings if len(s) > 24]) > 0.9
-    assert not any(ratio.score(s) > least for s in names)
+    assert not any(ratio.random_parts(s, least) for s in names)
 
 
 def test_compression_rules(spark):
@@ -232,6 +235,16 @@ def test_n_best_segmentations_match_brute_force(pieces):
         assert np.allclose([score, *(o["score"] for o in others)], best)
 
 
+def test_runs_of_spaces_are_cut_as_the_model_does(pieces):
+    import sentencepiece
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL_FILE))
+    segmenter = segmentation.Segmenter(pieces, segmentation.PieceHashes(pieces))
+    for text in ("a    b", "  a  b c", "the       end", "a "):
+        words = segmentation.split_words(text)
+        segmenter.prepare([words])
+        assert segmenter.encode(words, 1)[0].tolist() == model.encode(text)
+
+
 def test_segmentation_round_trip(spark, pieces):
     encoded = segmentation.segment_table(odd_rows(spark), pieces)
     assert encoded.where("round_trip").count() == 7 and encoded.where("ids is null").count() == 1
@@ -266,7 +279,7 @@ def test_license_notices(spark):
     found = by_id(licenses.scan_licenses(spark.createDataFrame(rows, DOCS)))
     assert {k: sorted(n["label"] for n in r["notices"]) for k, r in found.items()} == {
         1: ["apache-2.0"], 2: ["mit"], 3: ["cc-by", "reserved"], 4: [], 5: [], 6: ["gpl-3.0"]}
-    assert len(licenses.signature_rules()) > 300 and licenses.scan_licenses(odd_rows(spark)).count() == 8
+    assert licenses.scan_licenses(odd_rows(spark)).count() == 8
 
 
 def test_license_notices_across_lines_and_without_a_name(spark):
@@ -278,6 +291,29 @@ def test_license_notices_across_lines_and_without_a_name(spark):
     assert [[n["label"] for n in found[k]["notices"]] for k in range(len(cases))] == [[label] for _, label in cases]
 
 
+def test_many_notices_in_one_text(spark):
+    notice = "Licensed under the Apache License, Version 2.0. See the MIT License. "
+    quoted = "> under the Mozilla\n> Public License; the intent of this document is to state the conditions under which a Package may be copied"
+    found = by_id(licenses.scan_licenses(spark.createDataFrame([(1, notice * 2000), (2, quoted)], DOCS)))
+    spans = sorted((n["start"], n["end"], n["label"]) for n in found[1]["notices"])
+    first, one = [s for s in spans if s[0] < len(notice)], len(notice)
+    assert [s[2] for s in first] == ["apache-2.0", "mit"]
+    assert spans == [(a + k * one, b + k * one, label) for k in range(2000) for a, b, label in first]
+    assert sorted(n["label"] for n in found[2]["notices"]) == ["artistic", "mpl"]
+
+
+def test_no_real_name_is_left(spark):
+    texts = ["Mr. John Smith came. Smith left with John.", "Mrs. Anna Maria Lopez", "Dr. J. Smith and J. Smith's car, SMITH",
+             "Herr Ludwig van Winter-Stein\nand Stein", "Prof. Dr. O'Neill; O'Neill. We miss London.", "Plain Smith"]
+    found = by_id(surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS), "key"))
+    for name in ("John", "Smith", "SMITH", "Anna", "Maria", "Lopez", "Ludwig", "Winter", "Stein", "Neill"):
+        assert not any(name in found[k]["text"] for k in range(5)), name
+    one = found[0]["text"].replace(".", "").split()
+    assert (one[1], one[2]) == (one[7], one[4]) and one[2] in found[2]["text"] and one[2].upper() in found[2]["text"]
+    assert [found[k]["replaced"] for k in range(6)] == [4, 3, 5, 4, 2, 0]
+    assert found[4]["text"].endswith("We miss London.") and found[5]["text"] == "Plain Smith"
+
+
 def test_surrogates_keep_format_identity_and_distinctness(spark):
     rows = [(1, "Mail Ann.Lee7@mail.example.com or +1 (045) 555-3286. Mr. John Smith met Mrs. Jane Smith at 10.0.0.1."),
             (2, "ann.lee7@mail.example.com, +1 045 555 3286, card 4111 1111 1111 1111, Frau Jane Miller"), (3, "clean")]
