@@ -7,6 +7,7 @@ text lacks lower-case ``icmp``) unless stated otherwise.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,8 +63,13 @@ def signature_alerts(spark: SparkSession, data_dir: str, window: str = "1 second
 
 def alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three detectors in one alert table with a content-derived ``alert_id``."""
-    k = detector_input(spark, data_dir)
-    return union_alerts(detect.sweep_alerts(k), detect.enumeration_alerts(k), detect.signature_alerts(k))
+    return all_alerts(detector_input(spark, data_dir), reuse=materialize)
+
+
+def all_alerts(k: DataFrame, reuse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The alerts of all three detectors over the detector input ``k``."""
+    return union_alerts(detect.sweep_alerts(k, reuse=reuse), detect.enumeration_alerts(k, reuse=reuse),
+                        detect.signature_alerts(k))
 
 
 def union_alerts(sweeps: DataFrame, enumerations: DataFrame, signatures: DataFrame) -> DataFrame:

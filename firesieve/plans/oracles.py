@@ -723,7 +723,79 @@ SELECT event_id, recipient, w.event_id IS NOT NULL AS expected, coalesce(mails,
        first_sent_ts, first_read_ts
 FROM want_ w FULL JOIN sent_ s USING (event_id, recipient)"""
 
+CUSTOM_SIGNATURES = f"""
+WITH q_ AS (SELECT *, '/' || array_to_string(sequence, '/') || '/' AS txt FROM ({PORT_SEQUENCES})),
+sig_ AS (
+  SELECT DISTINCT txt FROM q_ WHERE window_start + INTERVAL 1 SECOND <= TIMESTAMP '2026-03-16'
+    AND regexp_full_match(txt, '/[0-9]+(/[0-9]+)+/')
+)
+SELECT src, dst, replace(trim(sig_.txt, '/'), '/', '+') AS signature, count(*) AS windows, min(window_start) AS first_window
+FROM q_ JOIN sig_ ON contains(q_.txt, sig_.txt) WHERE window_start >= TIMESTAMP '2026-03-16' GROUP BY ALL"""
+
+ATTACK_CHAINS = f"""
+WITH inc_ AS ({COLLAPSE_RERAISED}),
+s_ AS (SELECT src, host AS dst, min(first_ts) AS swept_ts
+       FROM (SELECT src, first_ts, unnest(evidence) AS host FROM inc_ WHERE pattern = 1) GROUP BY ALL)
+SELECT src, dst, swept_ts, min(first_ts) FILTER (WHERE pattern = 2) AS probed_ts,
+       min(first_ts) FILTER (WHERE pattern = 3) AS exploited_ts
+FROM s_ JOIN inc_ USING (src, dst) WHERE pattern IN (2, 3) AND first_ts > swept_ts GROUP BY ALL"""
+
+BLOCK_IMPACT = _with(LOGS_CTE) + f"""
+, a_ AS (
+  SELECT src, alert_ts FROM ({SWEEP_ALERTS}) UNION ALL SELECT src, alert_ts FROM ({ENUMERATION_ALERTS})
+  UNION ALL SELECT src, alert_ts FROM ({SIGNATURE_ALERTS})
+), g_ AS (
+  SELECT *, coalesce(alert_ts > lag(alert_ts) OVER (PARTITION BY src ORDER BY alert_ts) + INTERVAL 24 HOUR, true) AS new FROM a_
+), n_ AS (SELECT *, sum(new::INT) OVER (PARTITION BY src ORDER BY alert_ts ROWS UNBOUNDED PRECEDING) AS k FROM g_),
+b_ AS (
+  SELECT src, min(alert_ts) AS block_start, max(alert_ts) + INTERVAL 24 HOUR AS block_end, count(*) AS alerts
+  FROM n_ GROUP BY src, k
+)
+SELECT b_.src, block_start, block_end, alerts, count(l.ts) AS lines, count(*) FILTER (WHERE l.status = 'accept') AS accepted,
+       count(DISTINCT l.dst) AS destinations
+FROM b_ LEFT JOIN logs l ON l.src = b_.src AND l.ts >= block_start AND l.ts < block_end AND l.parse_error IS NULL
+GROUP BY ALL"""
+
+DEVICE_SILENCE = _with(LOGS_CTE) + """
+, d_ AS (
+  SELECT device_id, site, greatest(installed_ts AT TIME ZONE 'UTC', TIMESTAMP '2026-03-01') AS s,
+         least(coalesce(retired_ts AT TIME ZONE 'UTC', TIMESTAMP '2026-03-31'), TIMESTAMP '2026-03-31') AS e FROM fw_devices
+), t_ AS (
+  SELECT d_.device_id, site, ts, true AS sign FROM d_ JOIN logs ON fw_device = d_.device_id AND ts >= s AND ts < e
+  UNION ALL SELECT device_id, site, s, false FROM d_ WHERE s < e
+  UNION ALL SELECT device_id, site, e, false FROM d_ WHERE s < e
+), g_ AS (SELECT *, lag(ts) OVER (PARTITION BY device_id ORDER BY ts) AS prev FROM t_)
+SELECT device_id, site, prev AS from_ts, ts AS to_ts, sign AS ended FROM g_ WHERE ts > prev + INTERVAL 120 MINUTE"""
+
+COUNTER_SPIKES = f"""
+WITH h_ AS ({ZERO_FILLED_COUNTS}),
+b_ AS (
+  SELECT a.window_start, a.field, a.value, a.n, sum(b.n)::HUGEINT AS s, sum(b.n::HUGEINT * b.n) AS q
+  FROM h_ a JOIN h_ b ON a.field = b.field AND a.value = b.value AND hour(a.window_start) = hour(b.window_start)
+    AND b.window_start < a.window_start AND b.window_start >= a.window_start - INTERVAL 7 DAY
+  WHERE a.window_start >= TIMESTAMP '2026-03-08' GROUP BY ALL
+)
+SELECT window_start, field, value, n, s / 7 AS mean, sqrt((7 * q - s * s)::DOUBLE) / 7 AS deviation
+FROM b_ WHERE 7 * n > s AND (7 * n - s) * (7 * n - s) > 9 * (7 * q - s * s)"""
+
+DAILY_TOTALS = _with(LOGS_CTE) + """
+, f_l AS (
+  SELECT line, any_value(CAST(ts AS DATE)) AS day, any_value(status) AS status,
+         min(CAST(recv_ts AT TIME ZONE 'UTC' AS DATE)) AS load_day
+  FROM logs WHERE parse_error IS NULL GROUP BY line
+), c_ AS (
+  SELECT load_day, day, count(*) AS added, count(*) FILTER (WHERE status = 'deny') AS d FROM f_l GROUP BY ALL
+)
+SELECT load_day, day, added, sum(added) OVER w AS lines, sum(d) OVER w AS denied FROM c_
+WINDOW w AS (PARTITION BY day ORDER BY load_day)"""
+
 ORACLES: dict[str, str] = {
+    "custom_signature_job": CUSTOM_SIGNATURES,
+    "attack_chain_job": ATTACK_CHAINS,
+    "block_impact_job": BLOCK_IMPACT,
+    "device_silence_job": DEVICE_SILENCE,
+    "counter_spike_job": COUNTER_SPIKES,
+    "daily_totals_refresh_job": DAILY_TOTALS,
     "ingest_fw_lines": INGEST,
     "threshold_backtest_job": THRESHOLD_BACKTEST,
     "alert_evidence_job": ALERT_EVIDENCE,
