@@ -4,7 +4,7 @@ Both tokenizers spell out the same bytes, so their tokens can be laid side by
 side.  Where tokens of both end at the same byte and the next ones start with a
 space, a text is cut into windows, mostly of one word.  A window's alignment
 depends on its token ids only, so it is worked out once per pair of id sequences
-and then looked up.
+and then looked up.  A word's windows are kept for its next occurrence.
 
 Two tokens are linked where their bytes overlap.  How often each pair of ids is
 linked in the whole corpus shows which token of one vocabulary best stands for
@@ -17,7 +17,6 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,9 +34,15 @@ BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Pairs with at least this share of all links are sent to every task; there are at most a million of them.
 COMMON_SHARE = 2 ** -20
 # Words and windows that a task remembers.
-CACHED = 200_000
+CACHED = 400_000
+# Words that are encoded side by side.
+LINE_WORDS = 64
 # A space after a letter or visible sign; one that ends a text stays with its word.
 WORD_ENDS = re.compile(r"(?<=[\w!-~])(?= .)", re.DOTALL)
+WORD_CLOSED = re.compile(r"[\w!-~]")
+
+# Stands for a word whose bytes a tokenizer changes.
+CHANGED = -1
 
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, counts array<int>"
 
@@ -78,42 +83,45 @@ class Vocabularies:
             self.a[i] = bytes(byte_of[c] for c in token)
         self.b = [bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
                   for i, piece in enumerate(map(self.pieces.id_to_piece, range(len(self.pieces))))]
+        self.a_sizes, self.b_sizes = np.array(list(map(len, self.a))), np.array(list(map(len, self.b)))
 
-        self.clear()
+    def encode(self, words: list[str]) -> tuple[list[str], list[np.ndarray]]:
+        """The words whose bytes both tokenizers keep, in a new order; then for each tokenizer all ids and their number by word.
 
-    def clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.kept = (Runs(), Runs()), np.zeros(0, bool)
-
-    def learn(self, words: list[str]) -> None:
-        """Encode new words, each with its space before it, and note whether both tokenizers keep its bytes."""
-        a = [found.ids for found in self.byte_level.encode_batch(words, add_special_tokens=False)]
-        b = self.pieces.encode([word[1:] for word in words], num_threads=1)
-        for runs, found in zip(self.ids, (a, b)):
-            runs.append(np.fromiter(chain.from_iterable(found), np.int64), np.fromiter(map(len, found), np.int64))
-        kept = [b"".join(map(self.a.__getitem__, i)) == word.encode() == b"".join(map(self.b.__getitem__, j))
-                for word, i, j in zip(words, a, b)]
-        self.known.update(zip(words, range(len(self.kept), len(self.kept) + len(words))))
-        self.kept = np.concatenate([self.kept, kept])
-
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each tokenizer, the ids of all texts, each behind a space, and their number in each text.
-
-        A text whose bytes one of them doesn't keep has none.  Neither tokenizer
-        looks past the end of a word that a space follows, so a word's ids are
-        kept for its next occurrence.
+        Every word has its space before it.  Neither tokenizer looks past the end
+        of a word that a space follows, so words are encoded side by side in lines.
         """
-        words = [WORD_ENDS.split(" " + text) if text else [] for text in texts]
-        if len(self.known) > CACHED:
-            self.clear()
-        if fresh := list(set().union(*words) - self.known.keys()):
-            self.learn(fresh)
-        text = np.repeat(np.arange(len(texts)), list(map(len, words)))
-        places = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, len(text))
-        changed = np.bincount(text[~self.kept[places]], minlength=len(texts)) > 0
-        text, places = text[~changed[text]], places[~changed[text]]
-        return [(runs.read(places), np.bincount(text, runs.sizes(places), len(texts)).astype(np.int64))
-                for runs in self.ids]
+        lines, line = [], []
+        for word in words:
+            line.append(word)
+            if len(line) == LINE_WORDS or not WORD_CLOSED.match(word[-1]):
+                lines.append(line)
+                line = []
+        same, changed = self.encode_lines(lines + [line] if line else lines)
+        if single := [[word] for line in changed if len(line) > 1 for word in line]:
+            more, _ = self.encode_lines(single)
+            same = [one + other for one, other in zip(same, more)]
+        kept, *ids = same
+        ends = np.cumsum([len(word.encode()) for word in kept])
+        found = []
+        for side, sizes in zip(ids, (self.a_sizes, self.b_sizes)):
+            side = np.array(side, np.int64)
+            found += [side, np.diff(np.searchsorted(np.cumsum(sizes[side]), ends, "right"), prepend=0)]
+        return kept, found
+
+    def encode_lines(self, lines: list[list[str]]) -> tuple[tuple[list, list, list], list[list[str]]]:
+        """Words and ids of the lines whose bytes both tokenizers keep, and the other lines."""
+        texts = ["".join(line) for line in lines]
+        a = [found.ids for found in self.byte_level.encode_batch(texts, add_special_tokens=False)]
+        b = self.pieces.encode([text[1:] for text in texts], num_threads=1)
+        same, changed = ([], [], []), []
+        for line, text, i, j in zip(lines, texts, a, b):
+            if b"".join(map(self.a.__getitem__, i)) == text.encode() == b"".join(map(self.b.__getitem__, j)):
+                for held, found in zip(same, (line, i, j)):
+                    held.extend(found)
+            else:
+                changed.append(line)
+        return same, changed
 
 
 class Windows:
@@ -140,7 +148,9 @@ class Windows:
         a_last, b_last = (np.cumsum([len(w[side]) // 4 for w in windows]) for side in (0, 1))
         window_ends = a_ends[a_last - 1]
         # Between two neighbouring cuts lies one token of each side: a link.
-        cuts, shared = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends, assume_unique=True)
+        cuts = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        twice = np.diff(cuts, prepend=0) == 0
+        cuts, shared = cuts[~twice], cuts[twice]
         links = a[np.searchsorted(a_ends, cuts)] << 32 | b[np.searchsorted(b_ends, cuts)]
         a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
         written = np.concatenate([self.written[(shared[a_group] == a_ends) * 1, a],
@@ -153,10 +163,10 @@ class Windows:
         self.group_counts = np.concatenate([self.group_counts, counts])
         self.links.append(links, np.diff(np.searchsorted(cuts, window_ends, "right"), prepend=0))
 
-    def of_texts(self, a_ids: np.ndarray, b_ids: np.ndarray, a_counts: np.ndarray) -> list[np.ndarray]:
-        """The windows of each text, as places."""
+    def of_words(self, a_ids: np.ndarray, b_ids: np.ndarray, a_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows of all words, as places, and their number in each word."""
         a_starts, b_starts = np.cumsum(self.a[a_ids]) - self.a[a_ids], np.cumsum(self.b[b_ids]) - self.b[b_ids]
-        # Every text starts with a space in both, so windows end with their text.
+        # Every word starts with a space in both, so windows end with their word.
         a_marks, b_marks = np.flatnonzero(self.a_spaced[a_ids]), np.flatnonzero(self.b_spaced[b_ids])
         _, a_at, b_at = np.intersect1d(a_starts[a_marks], b_starts[b_marks], assume_unique=True, return_indices=True)
         a_cuts, a, b = a_marks[a_at], a_ids.astype(np.uint32).tobytes(), b_ids.astype(np.uint32).tobytes()
@@ -166,20 +176,52 @@ class Windows:
         if fresh := list(set(windows) - self.known.keys()):
             self.align(fresh)
         places = np.fromiter(map(self.known.__getitem__, windows), np.int64, len(windows))
-        return np.split(places, np.searchsorted(a_cuts, np.cumsum(a_counts)))[:-1]
+        return places, np.diff(np.searchsorted(a_cuts, np.cumsum(a_counts)), prepend=0)
+
+
+class Words:
+    """The words met so far, each with its space before it, their tokens' numbers and their windows."""
+
+    def __init__(self, vocabularies: Vocabularies):
+        self.vocabularies, self.windows = vocabularies, Windows(vocabularies.a, vocabularies.b)
+        self.clear()
+
+    def clear(self) -> None:
+        self.windows.clear()
+        self.known: dict[str, int] = {}
+        self.n_a, self.n_b, self.places = np.zeros(0, np.int64), np.zeros(0, np.int64), Runs()
+
+    def learn(self, words: list[str]) -> None:
+        kept, (a_ids, a_counts, b_ids, b_counts) = self.vocabularies.encode(words)
+        self.known.update(dict.fromkeys(words, CHANGED))
+        self.known.update(zip(kept, range(len(self.n_a), len(self.n_a) + len(kept))))
+        self.n_a, self.n_b = np.concatenate([self.n_a, a_counts]), np.concatenate([self.n_b, b_counts])
+        if kept:
+            self.places.append(*self.windows.of_words(a_ids, b_ids, a_counts))
+
+    def of_texts(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The words of each text behind a space; none if a tokenizer changes its bytes."""
+        words = [WORD_ENDS.split(" " + text) if text else [] for text in texts]
+        if len(self.known) > CACHED:
+            self.clear()
+        if fresh := list(set().union(*words) - self.known.keys()):
+            self.learn(fresh)
+        for each in words:
+            found = np.fromiter(map(self.known.__getitem__, each), np.int64, len(each))
+            yield found if CHANGED not in found else found[:0]
 
 
-def align_texts(texts: list[str], vocabularies: Vocabularies, windows: Windows) -> Iterator[tuple]:
+def align_texts(texts: list[str], words: Words) -> Iterator[tuple]:
     """One row of ``ALIGNED`` for each text."""
+    windows = words.windows
     for part in slices(texts):
-        if len(windows.known) > CACHED:
-            windows.clear()
-        (a_ids, a_counts), (b_ids, b_counts) = vocabularies.encode(part)
-        for n_a, n_b, places in zip(a_counts.tolist(), b_counts.tolist(), windows.of_texts(a_ids, b_ids, a_counts)):
-            links = windows.links.read(places)
-            pairs, counts = np.unique(links, return_counts=True)
-            yield (n_a, n_b, int(windows.group_counts[places].sum()), len(links),
-                   "".join(map(windows.groups.__getitem__, places.tolist()))[:-1], pairs, counts.astype(np.int32))
+        for found in words.of_texts(part):
+            places = words.places.read(found)
+            links = np.sort(windows.links.read(places))
+            firsts = np.flatnonzero(np.diff(links, prepend=-1))
+            yield (int(words.n_a[found].sum()), int(words.n_b[found].sum()), int(windows.group_counts[places].sum()),
+                   len(links), "".join(map(windows.groups.__getitem__, places.tolist()))[:-1], links[firsts],
+                   np.diff(firsts, append=len(links)).astype(np.int32))
 
 
 def aligned(docs: DataFrame, byte_path: str, piece_path: str, digest_groups: bool = False) -> DataFrame:
@@ -193,11 +235,10 @@ def aligned(docs: DataFrame, byte_path: str, piece_path: str, digest_groups: boo
     """
     @F.pandas_udf(ALIGNED)
     def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        vocabularies = Vocabularies(byte_path, piece_path)
-        windows = Windows(vocabularies.a, vocabularies.b)
+        words = Words(Vocabularies(byte_path, piece_path))
         names = [field.split()[0] for field in ALIGNED.split(", ")]
         for texts in batches:
-            found = pd.DataFrame(align_texts(texts.fillna("").tolist(), vocabularies, windows), columns=names)
+            found = pd.DataFrame(align_texts(texts.fillna("").tolist(), words), columns=names)
             if digest_groups:
                 found["groups"] = [g and hashlib.sha256(g.encode()).hexdigest() for g in found["groups"]]
             yield found
