@@ -72,8 +72,8 @@ def sparse_vectors(logs: DataFrame, ts_col: str, step_us: int, slide_us: int | N
 
 def time_spine(spark: SparkSession, start: dt.datetime, end: dt.datetime, step_us: int) -> DataFrame:
     """One row per interval start (``iv``, epoch us) in ``[start, end)``."""
-    s = _epoch_us(start)
-    e = _epoch_us(end)
+    s = epoch_us(start)
+    e = epoch_us(end)
     first = -(-s // step_us)
     last = -(-e // step_us)
     n = max(0, last - first)
@@ -81,13 +81,17 @@ def time_spine(spark: SparkSession, start: dt.datetime, end: dt.datetime, step_u
     return spark.range(first, last, 1, parts).select((F.col("id") * F.lit(step_us)).alias("iv"))
 
 
-def _epoch_us(t: dt.datetime) -> int:
+def epoch_us(t: dt.datetime) -> int:
     if t.tzinfo is None:
         t = t.replace(tzinfo=dt.timezone.utc)
     delta = t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def epoch_time(us: int) -> dt.datetime:
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
+
+
 def filled_vectors(logs: DataFrame, ts_col: str, start: dt.datetime, end: dt.datetime,
                    step_us: int, slide_us: int | None = None,
                    specs: list[tuple[str, str, str]] | None = None) -> DataFrame:
@@ -95,11 +99,13 @@ def filled_vectors(logs: DataFrame, ts_col: str, start: dt.datetime, end: dt.dat
     for every interval (or window start every ``slide_us``) in ``[start, end)``."""
     specs = specs or category_specs()
     sparse = sparse_vectors(logs, ts_col, step_us, slide_us, specs, start, end)
-    spark = logs.sparkSession
-    spine = time_spine(spark, start, end, slide_us or step_us)
-    joined = spine.join(sparse, "iv", "left")
-    cols = [F.coalesce(F.col(_col_name(i)), F.lit(0)).cast("long").alias(_col_name(i))
-            for i in range(len(specs))]
+    return fill_vectors(sparse, start, end, slide_us or step_us, len(specs))
+
+
+def fill_vectors(sparse: DataFrame, start: dt.datetime, end: dt.datetime, step_us: int, size: int) -> DataFrame:
+    """``window_start`` and the ``size`` count columns of ``sparse`` for every interval in ``[start, end)``."""
+    joined = time_spine(sparse.sparkSession, start, end, step_us).join(sparse, "iv", "left")
+    cols = [F.coalesce(F.col(_col_name(i)), F.lit(0)).cast("long").alias(_col_name(i)) for i in range(size)]
     return joined.select(fx.micros_ts(F.col("iv")).alias("window_start"), *cols)
 
 
@@ -130,7 +136,7 @@ def catalogued_counts(counts: DataFrame, catalog: DataFrame, start: dt.datetime,
     ``counts`` comes from ``category_counts`` with the same step.  Every interval
     in ``[start, end)`` and row of the table gives ``window_start, field, value, n``.
     """
-    first, last = -(-_epoch_us(start) // step_us), -(-_epoch_us(end) // step_us) - 1
+    first, last = -(-epoch_us(start) // step_us), -(-epoch_us(end) // step_us) - 1
     # In two steps, since the intervals of a long range don't fit in one array.
     blocks = F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"), F.lit(1000).cast("long"))
     wanted = (catalog.select("field", "value").distinct().withColumn("_block", F.explode(blocks))

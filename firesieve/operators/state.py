@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from firesieve.functions import fields as fx
 
 TTL_US = 120 * 60 * 1_000_000
+# Longest member whose parts are indexed by the substring fold.
+INDEXED_LENGTH = 64
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -205,22 +207,52 @@ def live_states(obs: DataFrame, keys: list[str], member: str, as_of: list,
 
 
 def substring_fold(obs: DataFrame, keys: list[str], member: str = "dst",
-                   ts: str = "ts", seq: str = "seq") -> DataFrame:
+                   ts: str = "ts", seq: str = "seq",
+                   reuse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The original set fold: a member joins the ``+``-joined text only when its
     text does not already occur inside it.  Members are taken once each, in
-    order of first observation ``(ts, seq, member)``.
+    order of first observation ``(ts, seq, member)``; nulls are no members.
     Output: ``keys..., joined, members`` (number of ``+`` plus one).
+
+    A member without ``+`` occurs in the joined text exactly when an earlier
+    member contains it.  So every member hands its own first observation to all
+    texts inside it, and one aggregation by text finds the members that an
+    earlier one contains; the work of a busy key is spread over all tasks.  Keys
+    with a member that holds a ``+`` or is longer than ``INDEXED_LENGTH`` are
+    folded text by text.  ``reuse`` stages the table of distinct members, which
+    several steps read.
     """
-    first = (obs.groupBy(*keys, member)
-             .agg(F.min(F.struct(F.col(ts).alias("t"), F.col(seq).alias("s"))).alias("first")))
-    ordered = (first.groupBy(*keys)
-               .agg(F.array_sort(F.collect_list(F.struct(
-                   F.col("first.t").alias("t"), F.col("first.s").alias("s"),
-                   F.col(member).alias("m")))).alias("seq_members")))
-    fold = F.aggregate(
-        F.transform("seq_members", lambda x: x["m"]), F.lit(""),
-        lambda acc, m: F.when(acc == "", m).when(F.instr(acc, m) > 0, acc)
-        .otherwise(F.concat(acc, F.lit("+"), m)))
-    joined = ordered.select(*keys, fold.alias("joined"))
-    plus = F.length("joined") - F.length(F.regexp_replace("joined", r"\+", ""))
-    return joined.withColumn("members", (plus + 1).cast("long"))
+    at = F.struct(F.col(ts).alias("t"), F.col(seq).alias("s"), F.col(member).alias("m"))
+    first = obs.groupBy(*keys, F.col(member).alias("text")).agg(F.min(at).alias("own"))
+    first = reuse(first) if reuse else first
+    odd = F.col("text").contains("+") | (F.length("text") > INDEXED_LENGTH)
+    odd_keys = first.filter(odd).select(*keys).distinct().withColumn("odd", F.lit(True))
+    marked = join_keys(first, odd_keys, keys, "left")
+    plain = marked.filter(F.col("odd").isNull() & (F.length("text") > 0)).drop("odd")
+
+    # No member is shorter than the shortest one, so shorter parts need no look.
+    shortest = plain.agg(F.min(F.length("text"))).first()[0] or 1
+    size = F.length("text")
+    parts = F.transform(F.sequence(F.lit(shortest), size - 1), lambda n: F.transform(
+        F.sequence(F.lit(1), size - n + 1), lambda start: F.substring(F.col("text"), start, n)))
+    nobody = F.lit(None).cast(plain.schema["own"].dataType)
+    holders = plain.filter(size > shortest).select(
+        *keys, F.explode(F.array_distinct(F.flatten(parts))).alias("text"), nobody.alias("own"), F.col("own").alias("holder"))
+    joined = (plain.withColumn("holder", nobody).unionByName(holders).groupBy(*keys, "text")
+              .agg(F.min("own").alias("own"), F.min("holder").alias("holder"))
+              .filter(F.col("own").isNotNull() & (F.col("holder").isNull() | (F.col("own") < F.col("holder")))))
+    sets = joined.groupBy(*keys).agg(F.array_sort(F.collect_list("own")).alias("kept")).select(
+        *keys, F.array_join(F.col("kept.m"), "+").alias("joined"))
+
+    folded = (marked.filter(F.col("odd") & F.col("text").isNotNull()).groupBy(*keys).agg(F.array_sort(F.collect_list("own")).alias("all"))
+              .select(*keys, fold_texts(F.col("all.m")).alias("joined")))
+    found = sets.unionByName(folded)
+    found = join_keys(first.select(*keys).distinct(), found, keys, "left").withColumn("joined", F.coalesce("joined", F.lit("")))
+    plus = F.length("joined") - F.length(F.replace("joined", F.lit("+"), F.lit("")))
+    return found.withColumn("members", (plus + 1).cast("long"))
+
+
+def fold_texts(texts: Column) -> Column:
+    """Join texts with ``+`` one by one, without those that the joined text holds already."""
+    return F.aggregate(texts, F.lit(""), lambda acc, m: F.when(acc == "", m).when(F.instr(acc, m) > 0, acc)
+                       .otherwise(F.concat(acc, F.lit("+"), m)))

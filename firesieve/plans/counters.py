@@ -159,7 +159,7 @@ def uncatalogued_value_counts(spark: SparkSession, data_dir: str, start: dt.date
     """Daily counts, zeros included, of every field value that the 26 categories leave out."""
     day_us = fx.interval_us("1 day")
     lines = _counted(spark, data_dir).filter(F.unix_micros("ts").between(
-        C._epoch_us(start), C._epoch_us(end) - 1))
+        C.epoch_us(start), C.epoch_us(end) - 1))
     counts = materialize(C.category_counts(lines, day_us))
     known = F.array(*[F.array(F.lit(f), F.lit(v)) for f, vs in catalogs.CATEGORIES for v in vs])
     left_out = counts.filter(~F.array_contains(known, F.array("field", "value")))

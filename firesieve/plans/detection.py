@@ -308,7 +308,7 @@ def fold_into_seed(seed: DataFrame, newer: DataFrame) -> DataFrame:
 def substring_destination_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original sweep state, where a destination joins only if its text is
     not already inside the joined set."""
-    return state.substring_fold(kept(spark, data_dir), ["src", "proto"])
+    return state.substring_fold(kept(spark, data_dir), ["src", "proto"], reuse=materialize)
 
 
 # ------------------------------------------------------------- signatures

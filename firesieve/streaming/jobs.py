@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from firesieve.operators import alerts as A
 from firesieve.operators import counters as C
 from firesieve.operators import parse
+from firesieve.plans.counters import write_series
 from firesieve.streaming import detectors as D
 
 LATENESS = D.LATENESS
@@ -60,12 +61,46 @@ def counter_series_from_store(spark: SparkSession, store: str, start: dt.datetim
     """The counter job's long output from the stored vectors, zero-filled over
     ``[start, end)``: ``window_start, series, value, n``."""
     specs = C.category_specs()
-    sparse = spark.read.parquet(store)
-    spine = C.time_spine(spark, start, end, step_us)
-    joined = spine.join(sparse, "iv", "left")
-    cols = [F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("long").alias(f"c{i}") for i in range(len(specs))]
-    filled = joined.select(F.timestamp_micros(F.col("iv")).alias("window_start"), *cols)
-    return C.to_long(filled, specs)
+    return C.to_long(C.fill_vectors(spark.read.parquet(store), start, end, step_us, len(specs)), specs)
+
+
+def series_sink(checkpoint: str, output: str, start: dt.datetime | None = None, step_us: int = 1_000_000):
+    """A ``foreachBatch`` function that writes closed intervals as the eight CSV series.
+
+    Each micro-batch writes its own folder ``batch=<id>``, from the interval after
+    the last one written up to the newest closed one, silent ones as zeros.  No
+    later micro-batch holds an interval before that.  ``checkpoint`` keeps where
+    each micro-batch ended, so that a repeated one writes the same rows again.
+    """
+    specs = C.category_specs()
+
+    def ended(batch_id: int) -> str:
+        return f"{checkpoint.rstrip('/')}/ended/batch={batch_id:09d}"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        first, last = batch.agg(F.min("iv"), F.max("iv")).first()
+        begin = spark.read.parquet(ended(batch_id - 1)).first()["iv"] if batch_id else start and C.epoch_us(start)
+        begin = first if begin is None else begin
+        end = begin if last is None else max(begin, last + step_us)
+        if begin is not None and end > begin:
+            filled = C.fill_vectors(batch, C.epoch_time(begin), C.epoch_time(end), step_us, len(specs))
+            write_series(C.series_csv(filled, specs), f"{output.rstrip('/')}/batch={batch_id:09d}")
+        spark.createDataFrame([(end,)], "iv long").coalesce(1).write.mode("overwrite").parquet(ended(batch_id))
+        batch.unpersist()
+
+    return sink
+
+
+def run_stream_series(lines: DataFrame, checkpoint: str, output: str, start: dt.datetime | None = None,
+                      lateness: str = LATENESS, trigger: dict | None = None):
+    """Write the eight counter series while lines arrive, one CSV row per second and series.
+
+    They begin at ``start``, or else at the first second that has lines.
+    """
+    return D.start_stream(stream_counter_vectors(lines, lateness=lateness), series_sink(checkpoint, output, start),
+                          f"{checkpoint.rstrip('/')}/query", trigger)
 
 
 # ---------------------------------------------------------------- rule engine
