@@ -253,9 +253,9 @@ def alarm_state_dump_job(spark: SparkSession, data_dir: str, as_of: dt.datetime
 def run_alarm_state_dump_job(spark: SparkSession, source: str, output: str,
                              as_of: dt.datetime = DUMP_AS_OF) -> DataFrame:
     """Write the dump as one text file per pattern, replacing the previous dump."""
-    dump = alarm_state_dump_job(spark, source, as_of)
+    dump = materialize(alarm_state_dump_job(spark, source, as_of))
     for pattern in (1, 2):
-        (dump.filter(F.col("pattern") == pattern).select("row").coalesce(1)
+        (dump.filter(F.col("pattern") == pattern).select("row").repartition(1)
          .write.mode("overwrite").text(f"{output.rstrip('/')}/result{pattern}"))
     return dump
 
