@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from firesieve.plans import alerting, counters, detection, ingest
+from tests.test_cases import at, line, lines_df
 
 UTC = dt.timezone.utc
 
@@ -88,3 +89,24 @@ def test_hit_log_rerun_repeats_nothing(spark, root, scratch):
     n = spark.read.parquet(out).count()
     detection.run_signature_hit_log_job(spark, folder(root, "sf0.01"), out)
     assert spark.read.parquet(out).count() == n == detection.signature_hit_log_job(spark, folder(root, "sf0.01")).count()
+
+
+def test_counter_reports_equal_plain_counts(spark, scratch):
+    """Made-up lines over six seconds, some silent; every report shows the same counts in its own layout."""
+    seconds, statuses = [0.1, 0.6, 0.6, 2.4, 4.9], ["accept", "deny", "deny", "start", "other"]
+    texts = [line(at(s), seq=i).replace("status=accept", f"status={v}") for i, (s, v) in enumerate(zip(seconds, statuses))]
+    lines_df(spark, texts).write.parquet(f"{scratch}/fw_lines.parquet")
+    span = (at(0), at(6))
+    times = {v: [sum(k <= s < k + 1 for s, w in zip(seconds, statuses) if w == v) for k in range(6)]
+             for v in ("accept", "deny", "start")}
+
+    wide = counters.counter_series_wide(spark, scratch, *span).orderBy("window_start").collect()
+    assert {v: [r[f"status_{v}"] for r in wide] for v in times} == times
+    danger = counters.danger_series(spark, scratch, *span).orderBy("window_start").collect()
+    assert [r["deny"] for r in danger] == times["deny"] and danger[0].asDict().keys() > {"virus", "critical", "error", "warning"}
+    vectors = counters.counter_vector(spark, scratch, *span).orderBy("window_start").collect()
+    # Fields by name descending: type and subtype come before status.
+    assert [r["counts"][6:9] for r in vectors] == [[times[v][k] for v in ("accept", "start", "deny")] for k in range(6)]
+    assert [sum(r["counts"]) for r in vectors] == [sum(r[1:]) for r in wide]
+    sliding = counters.sliding_category_counts(spark, scratch, *span).where("field = 'status' and value = 'deny'")
+    assert [r["n"] for r in sliding.orderBy("window_start").collect()] == [2, 2] + [0] * 10
