@@ -34,7 +34,7 @@ BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Pairs with at least this share of all links are sent to every task; there are at most a million of them.
 COMMON_SHARE = 2 ** -20
 # Words and windows that a task remembers.
-CACHED = 400_000
+CACHED = 150_000
 # Words that are encoded side by side.
 LINE_WORDS = 64
 # A space after a letter or visible sign; one that ends a text stays with its word.
