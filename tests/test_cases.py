@@ -90,6 +90,18 @@ def test_kv_tokens_keep_truncated_message_and_carriage_return(spark):
     assert pairs[("vd", "root")] == 1
 
 
+def test_counted_pairs_find_names_with_quotes_and_commas_inside(spark):
+    """Made-up tokens whose tracked name only shows once quotes and commas are deleted."""
+    got = parse.counted_pairs(lines_df(spark, ['st"at,us=deny pri="a=b" x=status my_log_id=0000000107, seq=1 type=']))
+    assert collect(got, "field", "value", "n") == [("log_id", "7", 1), ("pri", "a", 1), ("status", "deny", 1)]
+
+
+def test_tokens_of_other_fields_are_left_out_before_they_are_read(spark):
+    tokens = parse.kv_tokens(lines_df(spark, [line(at(1))]), ("log_id",))
+    fields = {r["field"] for r in tokens.collect()}
+    assert "log_id" in fields and not fields & {"seq", "src", "dst", "status"}
+
+
 def test_icmp_filter_is_case_sensitive(spark):
     texts = [line(at(1), msg="ICMP echo"), line(at(2), msg="icmp echo"), line(at(3), service="8/icmp")]
     kept = kept_of(spark, texts).collect()
