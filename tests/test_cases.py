@@ -102,6 +102,18 @@ def test_tokens_of_other_fields_are_left_out_before_they_are_read(spark):
     assert "log_id" in fields and not fields & {"seq", "src", "dst", "status"}
 
 
+def test_undecodable_bytes_do_not_fail_a_line(spark):
+    """A made-up line with a byte that is no UTF-8, as an old device may send."""
+    lines = lines_df(spark, [line(at(1), service="HTTP")]).withColumn(
+        "line", F.expr("cast(concat(cast(line as binary), X'20783DFF') as string)"))
+    assert collect(parse.parse_logs(lines), "service", "parse_error") == [("HTTP", None)]
+
+
+def test_a_filter_on_parsed_fields_reads_each_line_once(spark):
+    found = parse.kept_lines(parse.parse_logs(lines_df(spark, [line(at(1))]))).filter("src > dst")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_icmp_filter_is_case_sensitive(spark):
     texts = [line(at(1), msg="ICMP echo"), line(at(2), msg="icmp echo"), line(at(3), service="8/icmp")]
     kept = kept_of(spark, texts).collect()
