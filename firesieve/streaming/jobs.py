@@ -168,13 +168,11 @@ def alarm_rows(pattern: int, batch: DataFrame) -> DataFrame:
 
 
 def run_stream_alarm_job(lines_factory, checkpoint: str, output: str, trigger: dict | None = None) -> list:
-    """The streaming alarm job: three detector queries (one stateful operator
-    each, as Structured Streaming requires) appending into one alert table
+    """The streaming alarm job: the three detectors appending into one alert table
     partitioned by detector and date, keyed by a content-derived ``alert_id``.
 
-    Each detector writes its own ``detector=<name>`` folder, so the concurrent
-    queries never share a commit directory.  ``lines_factory()`` returns a
-    fresh streaming DataFrame of lines for each query.  Returns the started
+    One query parses the lines of ``lines_factory()`` once for all detectors.
+    Each detector writes its own ``detector=<name>`` folder.  Returns the started
     queries; read the table with :func:`alerts_from_store`.
     """
     from firesieve.sources.sinks import append_new
@@ -188,14 +186,12 @@ def run_stream_alarm_job(lines_factory, checkpoint: str, output: str, trigger: d
                        partition_by=["alert_date"])
         return sink
 
-    sweep = D.episode_sink(f"{base}/sweep-episodes", D.SWEEP, sink_for(1, "sweep"))
-    enumeration = D.episode_sink(f"{base}/enumeration-episodes", D.ENUMERATION, sink_for(2, "enumeration"))
-    return [
-        D.start_stream(D.stream_sweep_windows(lines_factory()), sweep, f"{base}/sweep", trigger),
-        D.start_stream(D.stream_enumeration_windows(lines_factory()), enumeration, f"{base}/enumeration", trigger),
-        D.start_stream(D.stream_signature_windows(lines_factory()), sink_for(3, "signature"),
-                       f"{base}/signature", trigger),
+    detectors = [
+        (D.sweep_windows, D.episode_sink(f"{base}/sweep-episodes", D.SWEEP, sink_for(1, "sweep"))),
+        (D.enumeration_windows, D.episode_sink(f"{base}/enumeration-episodes", D.ENUMERATION, sink_for(2, "enumeration"))),
+        (D.signature_windows, sink_for(3, "signature")),
     ]
+    return [D.start_stream(lines_factory(), D.line_sink(f"{base}/lines", detectors), f"{base}/query", trigger)]
 
 
 def alerts_from_store(spark: SparkSession, output: str) -> DataFrame:
