@@ -9,6 +9,8 @@ every output exactly-once across restarts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +50,30 @@ def stream_counter_vectors(lines: DataFrame, interval: str = "1 second",
             .select(F.unix_micros(F.col("window.start")).alias("iv"), *[f"c{i}" for i in range(len(specs))]))
 
 
+@contextmanager
+def one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in as many partitions as there are cores.
+
+    The counters' state holds one row per second that is still open, however many
+    lines there are, and each partition costs several files per micro-batch.  A
+    stream that restarts keeps the number it began with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_stream_counters(lines: DataFrame, checkpoint: str, output: str, trigger: dict | None = None):
     """Append closed per-interval count vectors to ``output`` (one row per
     interval with lines).  :func:`counter_series_from_store` zero-fills them."""
     writer = (stream_counter_vectors(lines).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return writer.trigger(**(trigger or {"availableNow": True})).start(output)
+    with one_state_partition_per_core(lines.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start(output)
 
 
 def counter_series_from_store(spark: SparkSession, store: str, start: dt.datetime, end: dt.datetime,
